@@ -15,11 +15,10 @@ from caseflow.functions.numbers import (
     ratio_cents,
     strict_integer,
 )
-from caseflow.functions.payload import classify_payload
+from caseflow.functions.payload import parsed_payload, payload_reason, payload_types, post_fields
 from caseflow.functions.text import tokens, word_pattern
 
 __all__ = [
-    "classify_payload",
     "day_label",
     "day_start",
     "is_strict_integer",
@@ -28,6 +27,10 @@ __all__ = [
     "next_day_start",
     "parse_day_label",
     "parse_run_date",
+    "parsed_payload",
+    "payload_reason",
+    "payload_types",
+    "post_fields",
     "ratio_cents",
     "strict_integer",
     "tokens",

@@ -41,30 +41,37 @@ def parsed_payload(payload: Column | str) -> Column:
     return F.when(single_object, F.try_parse_json(p))
 
 
-def classify_payload(payload: Column | str, parsed: Column | str) -> dict[str, Column]:
-    """Columns ``reason``, ``text`` and ``country_code`` of a payload.
+def payload_types(parsed: Column | str) -> dict[str, Column]:
+    """Variant schema names of ``text`` and ``place`` (NULL when absent)."""
+    v = _col(parsed)
+    return {
+        "text_type": F.schema_of_variant(F.variant_get(v, "$.text", "variant")),
+        "place_type": F.schema_of_variant(F.variant_get(v, "$.place", "variant")),
+    }
+
 
-    ``parsed`` must be :func:`parsed_payload` of the same payload, computed in
-    an earlier projection so that each payload is parsed once. ``reason`` is
-    NULL for a valid post; ``text`` and ``country_code`` are NULL for an
-    invalid one. A numeric ``text`` becomes its JSON text (``5`` gives ``'5'``).
+def payload_reason(payload: Column | str, parsed: Column | str, text_type: Column | str,
+                   place_type: Column | str) -> Column:
+    """Why a payload is not a valid post: 'null', 'empty', 'malformed', 'schema'; NULL when valid.
+
+    ``parsed`` is :func:`parsed_payload` and the types are :func:`payload_types`
+    of it, each computed once in an earlier projection.
     """
-    p, v = _col(payload), _col(parsed)
-    text_value = F.variant_get(v, "$.text", "variant")
-    place_value = F.variant_get(v, "$.place", "variant")
-    text_type = F.schema_of_variant(text_value)
-    place_type = F.schema_of_variant(place_value)
-    text_ok = text_type.isNull() | text_type.rlike(_TEXT_TYPES)
-    place_ok = place_type.isNull() | place_type.rlike(_PLACE_TYPES)
-    reason = (
+    p, v, tt, pt = _col(payload), _col(parsed), _col(text_type), _col(place_type)
+    text_ok = tt.isNull() | tt.rlike(_TEXT_TYPES)
+    place_ok = pt.isNull() | pt.rlike(_PLACE_TYPES)
+    return (
         F.when(p.isNull(), F.lit(REASON_NULL))
         .when(p.rlike(r"^\s*$"), F.lit(REASON_EMPTY))
         .when(v.isNull(), F.lit(REASON_MALFORMED))
         .when(~(text_ok & place_ok), F.lit(REASON_SCHEMA))
     )
-    valid = reason.isNull()
+
+
+def post_fields(parsed: Column | str) -> dict[str, Column]:
+    """``text`` (a number becomes its JSON text: 5 gives '5') and ``country_code`` of a parsed post."""
+    v = _col(parsed)
     return {
-        "reason": reason,
-        "text": F.when(valid, F.variant_get(v, "$.text", "string")),
-        "country_code": F.when(valid, F.variant_get(v, "$.place.country_code", "string")),
+        "text": F.variant_get(v, "$.text", "string"),
+        "country_code": F.variant_get(v, "$.place.country_code", "string"),
     }

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.functions.payload import classify_payload, parsed_payload
+from caseflow.functions.payload import parsed_payload, payload_reason, payload_types, post_fields
 
 MESSAGE_KEY = ["msg_partition", "msg_offset"]
 POST_COLUMNS = ["msg_partition", "msg_offset", "ts", "msg_key", "text", "country_code"]
@@ -22,26 +22,40 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     Adds ``text``, ``country_code`` and ``reason`` (NULL for a valid post).
     The payload is kept only on invalid records, so later shuffles do not
-    carry the JSON of valid posts.
+    carry the JSON of valid posts. Each step is its own projection, so every
+    payload is parsed once and each derived value computed once.
     """
-    staged = messages.select(
+    parsed = messages.select(
         "msg_partition", "msg_offset", "ts", "msg_key", "payload",
-        parsed_payload("payload").alias("_parsed"),
-    )
-    cols = classify_payload("payload", "_parsed")
-    reason = cols["reason"]
-    return staged.select(
-        "msg_partition", "msg_offset", "ts", "msg_key",
-        cols["text"].alias("text"),
-        cols["country_code"].alias("country_code"),
-        reason.alias("reason"),
-        F.when(reason.isNotNull(), F.col("payload")).alias("payload"),
-    )
+        parsed_payload("payload").alias("_parsed"))
+    typed = parsed.select("*", *[c.alias(n) for n, c in payload_types("_parsed").items()])
+    fields = post_fields("_parsed")
+    classified = typed.select(
+        "msg_partition", "msg_offset", "ts", "msg_key", "payload",
+        fields["text"].alias("_text"), fields["country_code"].alias("_code"),
+        payload_reason("payload", "_parsed", "text_type", "place_type").alias("reason"))
+    valid = F.col("reason").isNull()
+    # The classification leaves through a generator: a filter on its result
+    # (valid posts, or invalid ones) then stays above it, instead of being
+    # pushed below the projections, which would parse every payload twice.
+    result = F.struct(
+        F.when(valid, F.col("_text")).alias("text"),
+        F.when(valid, F.col("_code")).alias("country_code"),
+        F.col("reason").alias("reason"),
+        F.when(~valid, F.col("payload")).alias("payload"))
+    return classified.select(
+        "msg_partition", "msg_offset", "ts", "msg_key", F.inline(F.array(result)))
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """Every distinct record, classified: one row per (msg_partition, msg_offset)."""
-    return parse_messages(messages).dropDuplicates(MESSAGE_KEY)
+    """Every distinct record, classified: one row per (msg_partition, msg_offset).
+
+    Copies of a record are identical, so whole-row ``distinct`` keeps exactly
+    one per (msg_partition, msg_offset). Unlike ``dropDuplicates`` on the key,
+    which keeps the other columns in sort-based ``first`` aggregates, it runs
+    as a hash aggregation with map-side pre-aggregation.
+    """
+    return parse_messages(messages).distinct()
 
 
 def valid_posts(classified: DataFrame) -> DataFrame:
