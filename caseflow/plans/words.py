@@ -31,7 +31,7 @@ def repair_word_days(spark: SparkSession, data_dir: str, word_table: str,
     dates = [parse_run_date(d) for d in days] or [dt.date(1970, 1, 1)]
     window = (F.col("ts") >= F.lit(utc_midnight(min(dates)))) & (
         F.col("ts") < F.lit(utc_midnight(max(dates) + dt.timedelta(days=1))))
-    recount = (ops.daily_word_counts(posts(spark, data_dir, window))
+    recount = (ops.daily_word_counts(posts(spark, data_dir, window, ["ts", "text"]))
                .join(listed, "day", "left_semi")
                .select("count", "word", "day"))
     staged = warehouse.stage(spark, recount, warehouse.WORD_SCHEMA, "word-repair")

@@ -47,15 +47,34 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         "msg_partition", "msg_offset", "ts", "msg_key", F.inline(F.array(result)))
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
+CLASSIFIED_COLUMNS = ["ts", "msg_key", "text", "country_code", "reason", "payload"]
+
+
+def _distinct(classified: DataFrame, columns: list[str]) -> DataFrame:
+    # Copies of a record are identical, so a whole-row distinct over the key
+    # and any of its fields keeps exactly one row per (msg_partition,
+    # msg_offset). It runs as a hash aggregation with map-side
+    # pre-aggregation, and only the requested fields are shuffled.
+    return classified.select(*MESSAGE_KEY, *columns).distinct()
+
+
+def distinct_messages(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Every distinct record, classified: one row per (msg_partition, msg_offset).
 
-    Copies of a record are identical, so whole-row ``distinct`` keeps exactly
-    one per (msg_partition, msg_offset). Unlike ``dropDuplicates`` on the key,
-    which keeps the other columns in sort-based ``first`` aggregates, it runs
-    as a hash aggregation with map-side pre-aggregation.
+    ``columns`` picks which of ``ts``, ``msg_key``, ``text``,
+    ``country_code``, ``reason`` and ``payload`` to keep (default: all).
+    """
+    return _distinct(parse_messages(messages), columns or CLASSIFIED_COLUMNS)
+
+
+def distinct_posts(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Posts: one row per distinct record with a valid payload.
+
+    ``columns`` picks which of ``ts``, ``msg_key``, ``text`` and
+    ``country_code`` to keep (default: all).
     """
-    return parse_messages(messages).distinct()
+    valid = parse_messages(messages).where(F.col("reason").isNull())
+    return _distinct(valid, columns or POST_COLUMNS[2:])
 
 
 def valid_posts(classified: DataFrame) -> DataFrame:
