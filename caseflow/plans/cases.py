@@ -12,6 +12,13 @@ from caseflow.functions.numbers import lenient_integer
 from caseflow.operators import cases as ops
 from caseflow.sources.tables import case_snapshots, country_lookup
 
+# Queries of this module that take (spark, data folder) and nothing else.
+QUERY_NAMES = (
+    "lenient_confirmed", "snapshot_day_pairs", "country_case_delta", "country_case_series",
+    "region_case_deltas", "country_level_lookup", "country_lookup_join",
+    "snapshot_quality_audit", "lookup_coverage_audit",
+)
+
 # The report day the registered example queries use; any MM-dd-yyyy text works.
 DEFAULT_REPORT_DAY = "02-15-2021"
 

@@ -12,6 +12,12 @@ from caseflow.operators import cases, counts
 from caseflow.sources import count_log
 from caseflow.sources.tables import count_messages, country_lookup
 
+# Queries of this module that take (spark, data folder) and nothing else.
+QUERY_NAMES = (
+    "merge_partial_counts", "count_log_day_scan", "count_log_validation",
+    "count_codes_without_country",
+)
+
 # The day the registered example scan uses; any MM-dd-yyyy text works.
 DEFAULT_SCAN_DAY = "02-15-2021"
 

@@ -22,6 +22,15 @@ from caseflow.sources.tables import post_messages
 TEXT = ["ts", "text"]
 PLACE = ["ts", "country_code"]
 
+# Queries of this module that take (spark, data folder) and nothing else.
+QUERY_NAMES = (
+    "post_ingest", "post_quarantine", "located_posts", "post_tokens", "word_frequency",
+    "daily_word_counts_batch", "daily_top_words", "rising_words", "approx_top_words",
+    "minute_global_counts", "minute_country_counts", "minute_post_counts_batch",
+    "daily_post_totals", "daily_country_post_counts", "daily_vocabulary_size",
+    "approx_daily_vocabulary", "minute_volume_quantiles", "late_post_audit",
+)
+
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("msg_partition", T.IntegerType()),
     T.StructField("msg_offset", T.LongType()),

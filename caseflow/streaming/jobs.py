@@ -20,6 +20,10 @@ from caseflow.streaming import posts as post_stream
 from caseflow.streaming.sources import count_message_stream, post_message_stream
 
 
+# Jobs of this module that take (spark, data folder) and return their result table.
+QUERY_NAMES = ("daily_word_counts", "word_count_updates", "minute_post_counts", "live_daily_post_totals")
+
+
 def _await(*queries) -> None:
     for query in queries:
         query.awaitTermination()
