@@ -5,15 +5,15 @@ report day D pairs each region's row in D's file with its row in the file of
 D minus one day, by exact ``Combined_Key``. Regions present on one side only
 drop out, and repeated keys multiply, as an inner join does.
 
-Per-country totals never materialise those pairs: each side is first
-reduced to one row per (day, key[, country]) holding row counts and sums, and
+Per-country totals never materialise those pairs: the rows are first
+reduced to one row per (day, key, country) holding row counts and sums, and
 the pair sums follow from them arithmetically. A hot key therefore costs one
-row per side instead of ``m * k`` pairs, and the join is one-to-few.
+row per side instead of ``m * k`` pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.functions.dates import day_label, parse_day_label
@@ -78,21 +78,32 @@ def country_deltas(snapshots: DataFrame) -> DataFrame:
     NULL when no pair adds to it. Output: ``day_date``, ``country``,
     ``cases``, ``new_cases``.
     """
-    dated = _dated(snapshots).where(F.col("file_date").isNotNull())
-    cur = (dated.groupBy(F.col("file_date").alias("day_date"), "Combined_Key",
-                         F.col("Country_Region").alias("country"))
-           .agg(F.count(F.lit(1)).alias("m"), F.count("n").alias("m_known"),
-                F.coalesce(F.sum("n"), F.lit(0)).alias("m_sum")))
-    prev = (dated.groupBy(F.date_add("file_date", 1).alias("day_date"), "Combined_Key")
-            .agg(F.count(F.lit(1)).alias("k"), F.count("n").alias("k_known"),
-                 F.coalesce(F.sum("n"), F.lit(0)).alias("k_sum")))
-    pairs = cur.join(prev, ["day_date", "Combined_Key"], "inner")
-    cases_terms = F.col("k") * F.col("m_known")
-    delta_terms = F.col("m_known") * F.col("k_known")
+    dated = _dated(snapshots).where(F.col("file_date").isNotNull() & F.col("Combined_Key").isNotNull())
+    regions = (dated.groupBy("file_date", "Combined_Key", "Country_Region")
+               .agg(F.count(F.lit(1)).alias("rows"), F.count("n").alias("known"),
+                    F.coalesce(F.sum("n"), F.lit(0)).alias("total")))
+    # Each region row plays two roles: "current" on its own day and
+    # "previous" on the day after. A window over (day, region key) - a group
+    # of a few rows - then sets the previous side's totals beside every
+    # current row, so the snapshots are scanned once and never self-joined.
+    roles = regions.select("Combined_Key", F.col("Country_Region").alias("country"), F.explode(F.array(
+        F.struct(F.col("file_date").alias("day_date"), F.lit(True).alias("current"),
+                 "rows", "known", "total"),
+        F.struct(F.date_add("file_date", 1).alias("day_date"), F.lit(False).alias("current"),
+                 "rows", "known", "total"))).alias("r")).select("Combined_Key", "country", "r.*")
+    region = Window.partitionBy("day_date", "Combined_Key")
+    previous = ~F.col("current")
+    pairs = (roles.select(
+        "day_date", "country", "current",
+        F.col("known").alias("m_known"), F.col("total").alias("m_sum"),
+        F.sum(F.when(previous, F.col("rows"))).over(region).alias("k"),
+        F.sum(F.when(previous, F.col("known"))).over(region).alias("k_known"),
+        F.sum(F.when(previous, F.col("total"))).over(region).alias("k_sum"))
+        .where(F.col("current") & F.col("k").isNotNull()))
     return (pairs.groupBy("day_date", "country").agg(
-        F.sum(cases_terms).alias("cases_pairs"),
+        F.sum(F.col("k") * F.col("m_known")).alias("cases_pairs"),
         F.sum(F.col("k") * F.col("m_sum")).alias("cases_sum"),
-        F.sum(delta_terms).alias("delta_pairs"),
+        F.sum(F.col("m_known") * F.col("k_known")).alias("delta_pairs"),
         F.sum(F.col("k_known") * F.col("m_sum") - F.col("m_known") * F.col("k_sum")).alias("delta_sum"))
         .select("day_date", "country",
                 F.when(F.col("cases_pairs") > 0, F.col("cases_sum")).cast("bigint").alias("cases"),

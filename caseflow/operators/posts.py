@@ -66,19 +66,29 @@ def top_words(word_counts: DataFrame, k: int) -> DataFrame:
             .select("day", F.col("rank").cast("int").alias("rank"), "word", "count"))
 
 
-def rising_words(word_counts: DataFrame, k: int) -> DataFrame:
-    """Per day, the k words whose count gained most over the calendar day before."""
-    today = word_counts.select("day_date", "day", "word", "count")
-    before = word_counts.select(
-        F.date_add("day_date", 1).alias("day_date"), "word", F.col("count").alias("previous"))
-    gains = (today.join(before, ["day_date", "word"], "left")
-             .withColumn("previous", F.coalesce("previous", F.lit(0)).cast("bigint"))
+def rising_words(posts: DataFrame, k: int) -> DataFrame:
+    """Per day, the k words whose count gained most over the calendar day before.
+
+    Every word occurrence counts once for its own day and once, as
+    "previous", for the day after, so one aggregation yields both counts of a
+    (day, word) without joining the counts to themselves.
+    """
+    shifted = words_by_day(posts).select(
+        "word", F.explode(F.array(
+            F.struct(F.col("day_date").alias("day_date"), F.lit(1).alias("now"), F.lit(0).alias("before")),
+            F.struct(F.date_add("day_date", 1).alias("day_date"), F.lit(0).alias("now"),
+                     F.lit(1).alias("before")))).alias("s"))
+    both = (shifted.groupBy(F.col("s.day_date").alias("day_date"), "word")
+            .agg(F.sum("s.now").cast("bigint").alias("count"),
+                 F.sum("s.before").cast("bigint").alias("previous")))
+    gains = (both.where(F.col("count") > 0)
              .withColumn("gain", F.col("count") - F.col("previous"))
              .where(F.col("gain") > 0))
     order = Window.partitionBy("day_date").orderBy(F.col("gain").desc(), F.col("word").asc())
     return (gains.withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= k)
-            .select("day", F.col("rank").cast("int").alias("rank"), "word", "count", "previous", "gain"))
+            .select(day_label("day_date").alias("day"), F.col("rank").cast("int").alias("rank"), "word",
+                    "count", "previous", "gain"))
 
 
 def minute_global_counts(posts: DataFrame) -> DataFrame:
@@ -99,16 +109,17 @@ def minute_count_log(posts: DataFrame) -> DataFrame:
 
     One row per minute and raw country code (so ``US`` and ``us`` give two
     rows, both keyed ``us``) plus one ``global`` row per minute; ``value`` is
-    the count as decimal text. Counts are never 0 here.
+    the count as decimal text. Counts are never 0 here. Both kinds of rows
+    come from one aggregation over grouping sets, so posts are read once.
     """
-    countries = minute_country_counts(posts).select(
-        F.col("minute").alias("timestamp"),
-        F.lower("country_code").alias("key"),
-        F.col("posts").alias("n"))
-    worldwide = minute_global_counts(posts).select(
-        F.col("minute").alias("timestamp"), F.lit("global").alias("key"), F.col("posts").alias("n"))
-    return (countries.unionByName(worldwide).where(F.col("n") > 0)
-            .select("timestamp", "key", F.col("n").cast("string").alias("value")))
+    minute = minute_start("ts").alias("timestamp")
+    per_code = posts.select(minute, "country_code").groupingSets(
+        [["timestamp", "country_code"], ["timestamp"]], "timestamp", "country_code"
+    ).agg(F.count(F.lit(1)).alias("n"), F.grouping("country_code").alias("all_codes"))
+    key = F.when(F.col("all_codes") == 1, F.lit("global")).otherwise(F.lower("country_code"))
+    located = F.col("country_code").isNotNull() | (F.col("all_codes") == 1)
+    return (per_code.where(located & (F.col("n") > 0))
+            .select("timestamp", key.alias("key"), F.col("n").cast("string").alias("value")))
 
 
 def daily_post_totals(classified: DataFrame) -> DataFrame:
@@ -132,14 +143,25 @@ def daily_country_post_counts(posts: DataFrame) -> DataFrame:
 
 
 def daily_vocabulary_size(posts: DataFrame) -> DataFrame:
-    """Per UTC day: posts, word occurrences, and distinct words."""
-    per_day = (with_day(posts).groupBy("day_date", "day")
-               .agg(F.count(F.lit(1)).alias("posts"),
-                    F.sum(F.when(F.col("text").isNotNull(), F.size(tokens("text"))).otherwise(0)).cast("bigint").alias("tokens")))
-    distinct_words = (words_by_day(posts).select("day_date", "word").distinct()
-                      .groupBy("day_date").agg(F.count(F.lit(1)).alias("words")))
-    return (per_day.join(distinct_words, "day_date", "left")
-            .select("day", "posts", "tokens", F.coalesce("words", F.lit(0)).cast("bigint").alias("words")))
+    """Per UTC day: posts, word occurrences, and distinct words.
+
+    One pass: each post's first word (or a NULL word, for a post without
+    words) carries the post and its number of words, then counts per
+    (day, word) roll up to the day.
+    """
+    words = tokens("text")
+    per_post = with_day(posts).select(
+        "day_date", F.when(F.col("text").isNotNull(), F.size(words)).otherwise(0).alias("n"),
+        F.posexplode_outer(words).alias("pos", "word"))
+    first = F.coalesce(F.col("pos"), F.lit(0)) == 0
+    per_word = per_post.groupBy("day_date", "word").agg(
+        F.sum(F.when(first, 1).otherwise(0)).alias("posts"),
+        F.sum(F.when(first, F.col("n")).otherwise(0)).alias("tokens"))
+    return (per_word.groupBy("day_date").agg(
+        F.sum("posts").cast("bigint").alias("posts"),
+        F.sum("tokens").cast("bigint").alias("tokens"),
+        F.count("word").cast("bigint").alias("words"))
+        .select(day_label("day_date").alias("day"), "posts", "tokens", "words"))
 
 
 def approx_daily_vocabulary(posts: DataFrame, relative_error: float = 0.01) -> DataFrame:

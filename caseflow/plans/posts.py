@@ -9,6 +9,7 @@ shuffle carries only the parsed fields.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caseflow.functions.dates import parse_run_date
@@ -110,7 +111,7 @@ def daily_top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFram
 
 def rising_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k words of each day whose count grew most over the day before."""
-    return ops.rising_words(ops.daily_word_counts(posts(spark, data_dir, columns=TEXT)), k)
+    return ops.rising_words(posts(spark, data_dir, columns=TEXT), k)
 
 
 def approx_top_words(spark: SparkSession, data_dir: str, k: int = 20,
@@ -172,5 +173,6 @@ def minute_volume_quantiles(spark: SparkSession, data_dir: str, first_day: str =
 def late_post_audit(spark: SparkSession, data_dir: str, threshold_minutes: int = 10) -> DataFrame:
     """Per UTC day: distinct messages, late ones, and the largest lag in seconds."""
     messages = (post_messages(spark, data_dir).select("msg_partition", "msg_offset", "ts")
-                .dropDuplicates(src.MESSAGE_KEY))
+                .where(F.col("msg_partition").isNotNull() & F.col("msg_offset").isNotNull())
+                .distinct())
     return arrival.late_message_audit(messages, threshold_minutes * 60)
