@@ -149,10 +149,13 @@ def daily_vocabulary_size(posts: DataFrame) -> DataFrame:
     words) carries the post and its number of words, then counts per
     (day, word) roll up to the day.
     """
-    words = tokens("text")
-    per_post = with_day(posts).select(
-        "day_date", F.when(F.col("text").isNotNull(), F.size(words)).otherwise(0).alias("n"),
-        F.posexplode_outer(words).alias("pos", "word"))
+    # Words and their number are computed per post before the explode, so the
+    # tokenizer runs once per post, not once per word.
+    with_words = with_day(posts).select("day_date", tokens("text").alias("words"))
+    counted = with_words.select(
+        "day_date", "words",
+        F.when(F.col("words").isNotNull(), F.size("words")).otherwise(0).alias("n"))
+    per_post = counted.select("day_date", "n", F.posexplode_outer("words").alias("pos", "word"))
     first = F.coalesce(F.col("pos"), F.lit(0)) == 0
     per_word = per_post.groupBy("day_date", "word").agg(
         F.sum(F.when(first, 1).otherwise(0)).alias("posts"),

@@ -2,9 +2,10 @@
 
 The word table and the report table are partitioned by their ``day`` label.
 Writers replace whole day partitions (dynamic partition overwrite) or append
-to them, always matching columns by name. A job never reads and overwrites
-the same folder in one write: merged rows are first written to a staging
-folder of their own, then swapped into the table day by day.
+to them, always matching columns by name. A dynamic overwrite writes every
+task's output to a staging folder and swaps the touched day folders in only
+when the whole job has succeeded, so a merge may read the days it replaces:
+all reads finish before any stored file is removed.
 """
 
 from __future__ import annotations
@@ -56,10 +57,7 @@ def append_rows(rows: DataFrame, path: str, schema: T.StructType) -> None:
 
 
 def replace_days(rows: DataFrame, path: str, schema: T.StructType) -> None:
-    """Replace every day partition that ``rows`` holds; other days stay as they were.
-
-    ``rows`` must not read from ``path`` itself; use :func:`stage` first when it does.
-    """
+    """Replace every day partition that ``rows`` holds; other days stay as they were."""
     (_conform(rows, schema).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
@@ -81,18 +79,24 @@ def upsert_days(spark: SparkSession, updates: DataFrame, path: str, schema: T.St
 
     Within a touched day, a stored row whose ``keys`` match an update is
     replaced by it; other stored rows of that day stay. Running the same
-    merge twice gives the same table, so a replayed batch is harmless.
+    merge twice gives the same table, so a replayed batch is harmless. The
+    touched days (a handful per batch) are listed first, so only their
+    partitions of the stored table are read. ``updates`` is read three
+    times; pass a checkpointed or cheap frame.
     """
-    stored = read_table(spark, path, schema)
-    touched = updates.select("day").distinct()
-    kept = (stored.join(touched, "day", "left_semi")
-            .join(updates.select(*keys), list(keys), "left_anti"))
-    merged = stage(spark, kept.unionByName(_conform(updates, schema)), schema, "merge")
-    replace_days(merged, path, schema)
+    days = sorted(row.day for row in updates.select("day").distinct().collect())
+    if not days:
+        return
+    stored = read_table(spark, path, schema).where(F.col("day").isin(days))
+    kept = stored.join(updates.select(*keys), list(keys), "left_anti")
+    replace_days(kept.unionByName(_conform(updates, schema)), path, schema)
 
 
 def rewrite_days(spark: SparkSession, path: str, schema: T.StructType, days: DataFrame,
                  transform) -> None:
     """Replace the listed days with ``transform`` of their stored rows."""
-    stored = read_table(spark, path, schema).join(days.select("day").distinct(), "day", "left_semi")
-    replace_days(stage(spark, transform(stored), schema, "rewrite"), path, schema)
+    listed = sorted(row.day for row in days.select("day").distinct().collect())
+    if not listed:
+        return
+    stored = read_table(spark, path, schema).where(F.col("day").isin(listed))
+    replace_days(transform(stored), path, schema)

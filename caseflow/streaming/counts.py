@@ -35,8 +35,9 @@ def daily_total_updates(count_records: DataFrame) -> DataFrame:
 def totals_table_writer(table: str):
     """``foreachBatch`` function merging changed totals into the day-partitioned table."""
     def write(batch: DataFrame, batch_id: int) -> None:
+        # Checkpointed once: the merge reads the batch several times.
         rows = batch.select("code", F.col("tweets").cast("bigint").alias("tweets"),
-                            day_label("day_date").alias("day"))
+                            day_label("day_date").alias("day")).checkpoint(eager=True)
         warehouse.upsert_days(batch.sparkSession, rows, table, TOTALS_SCHEMA, ["day", "code"])
     return write
 

@@ -80,7 +80,10 @@ def word_table_writer(word_table: str, updates_log: str | None = None):
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = _labelled(batch)
+        # The merge reads the batch several times; each re-run of a stateful
+        # batch would redo its state updates, so the batch is checkpointed to
+        # the shared checkpoint folder once and read from there.
+        rows = _labelled(batch).checkpoint(eager=True)
         warehouse.upsert_days(spark, rows, word_table, warehouse.WORD_SCHEMA, ["day", "word"])
         if updates_log is not None:
             (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -95,11 +98,14 @@ def count_log_writer(count_log: str, quarantine: str | None = None):
     Invalid payloads go to ``quarantine`` the same way.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        valid = batch.where(F.col("reason").isNull())
+        # Two writes read the batch; checkpoint it once so the de-duplication
+        # state is updated once.
+        kept = batch.checkpoint(eager=True) if quarantine is not None else batch
+        valid = kept.where(F.col("reason").isNull())
         (minute_count_log(valid)
          .write.mode("overwrite").parquet(f"{count_log}/batch_id={batch_id}"))
         if quarantine is not None:
-            (batch.where(F.col("reason").isNotNull())
+            (kept.where(F.col("reason").isNotNull())
              .select("msg_partition", "msg_offset", "ts", "payload", "reason")
              .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
     return write
