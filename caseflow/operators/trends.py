@@ -44,3 +44,27 @@ def posts_cases_correlation(reports: DataFrame, min_rows: int = 3) -> DataFrame:
     r = F.col("cxy") / (F.sqrt("vx") * F.sqrt("vy"))
     return stats.select("code", F.col("n").cast("bigint").alias("n"),
                         F.when(usable, r).alias("correlation"))
+
+
+def report_table_audit(reports: DataFrame) -> DataFrame:
+    """Per stored report day: rows, worldwide rows, repeated rows, and how far the
+    worldwide row's cases, new cases and population are from the sums of the
+    country rows as stored (0 when consistent; NULL when either side is NULL).
+    """
+    cols = reports.columns
+    copies = reports.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    is_global = F.col("code") == "glo"
+
+    def total(column: str, world: bool):
+        pick = is_global if world else ~is_global
+        return F.sum(F.when(pick, F.col(column) * F.col("copies")))
+
+    per_day = copies.groupBy("day").agg(
+        F.sum("copies").alias("rows"),
+        F.sum(F.when(is_global, F.col("copies")).otherwise(0)).alias("global_rows"),
+        F.sum(F.col("copies") - 1).alias("repeated_rows"),
+        *[(total(c, True) - total(c, False)).alias(f"{c}_gap")
+          for c in ("cases", "new_cases", "population")])
+    return per_day.select(
+        "day", *[F.col(c).cast("bigint").alias(c) for c in
+                 ("rows", "global_rows", "repeated_rows", "cases_gap", "new_cases_gap", "population_gap")])

@@ -46,6 +46,8 @@ QUERIES = {
     "report_from_posts": (report.report_from_posts, "plans/report_from_posts.sql"),
     "report_weekly_trend": (report.report_weekly_trend, "plans/report_weekly_trend.sql"),
     "posts_cases_correlation": (report.posts_cases_correlation, "plans/posts_cases_correlation.sql"),
+    "count_log_reconciliation": (counts.count_log_reconciliation, "plans/count_log_reconciliation.sql"),
+    "report_table_audit": (report.report_table_audit, "plans/report_table_audit.sql"),
     "daily_word_counts": (stream_jobs.daily_word_counts, "streaming/daily_word_counts.sql"),
     "minute_post_counts": (stream_jobs.minute_post_counts, "streaming/minute_post_counts.sql"),
     "live_daily_post_totals": (stream_jobs.live_daily_post_totals,
