@@ -111,6 +111,22 @@ def count_log_writer(count_log: str, quarantine: str | None = None):
     return write
 
 
+def kafka_count_log_writer(bootstrap_servers: str, topic: str):
+    """``foreachBatch`` function publishing a batch's per-minute counts to a Kafka topic.
+
+    Each count becomes a keyed text message (lower-cased code or
+    ``global``, decimal count). Kafka delivery is at least once: a replayed
+    batch publishes its counts again, which readers summing the topic see
+    twice. Needs the spark-sql-kafka connector on the classpath.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = minute_count_log(batch.where(F.col("reason").isNull()))
+        (rows.select("key", "value").write.format("kafka")
+         .option("kafka.bootstrap.servers", bootstrap_servers)
+         .option("topic", topic).save())
+    return write
+
+
 def start_word_counts(messages: DataFrame, word_table: str, checkpoint: str,
                       lateness: str = DEFAULT_LATENESS, updates_log: str | None = None,
                       available_now: bool = True, processing_time: str | None = None,

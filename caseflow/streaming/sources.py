@@ -10,6 +10,7 @@ several tables share a folder. With a broker, swap in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 POST_MESSAGE_SCHEMA = T.StructType([
@@ -48,3 +49,44 @@ def count_message_stream(spark: SparkSession, folder: str, pattern: str = "count
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Count-topic records as a stream."""
     return landed_stream(spark, folder, pattern, COUNT_MESSAGE_SCHEMA, max_files_per_trigger)
+
+
+def kafka_record_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
+                        value_column: str = "payload",
+                        starting_offsets: str = "earliest") -> DataFrame:
+    """A Kafka topic as a stream with the landed-file columns.
+
+    Yields ``msg_partition, msg_offset, ts, msg_key`` and the value as text
+    under ``value_column`` (``payload`` for posts, ``msg_value`` for
+    counts), so every job runs unchanged on a broker. Needs the
+    spark-sql-kafka connector on the classpath.
+    """
+    records = (spark.readStream.format("kafka")
+               .option("kafka.bootstrap.servers", bootstrap_servers)
+               .option("subscribe", topic)
+               .option("startingOffsets", starting_offsets)
+               .load())
+    return records.select(
+        F.col("partition").alias("msg_partition"), F.col("offset").alias("msg_offset"),
+        F.col("timestamp").alias("ts"), F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias(value_column))
+
+
+def kafka_count_day(spark: SparkSession, bootstrap_servers: str, topic: str, start_ms: int,
+                    end_ms: int) -> DataFrame:
+    """Count-topic records with record times in [start_ms, end_ms), read as one batch.
+
+    Broker-side offset lookup by timestamp bounds the read on every
+    partition, like the landed-file day scan. Needs the spark-sql-kafka
+    connector on the classpath.
+    """
+    records = (spark.read.format("kafka")
+               .option("kafka.bootstrap.servers", bootstrap_servers)
+               .option("subscribe", topic)
+               .option("startingTimestamp", str(start_ms))
+               .option("endingTimestamp", str(end_ms))
+               .load())
+    return records.select(
+        F.col("partition").alias("msg_partition"), F.col("offset").alias("msg_offset"),
+        F.col("timestamp").alias("ts"), F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("msg_value"))

@@ -7,6 +7,7 @@ rules of each job.
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 from decimal import Decimal
 
@@ -14,6 +15,7 @@ import pytest
 
 from caseflow.operators import posts as ops
 from caseflow.plans.report import report_for_day
+from caseflow.sources import tables
 from caseflow.sources.posts import distinct_messages, valid_posts
 
 UTC = dt.timezone.utc
@@ -116,3 +118,33 @@ def test_report_with_original_cutoff(spark, posts):
     got = _report(spark, posts, end=cutoff, partitions=[0])
     assert got["DK"][5:7] == (1, Decimal("31.00"))
     assert got["glo"][5:7] == (7, Decimal("18.00"))
+
+
+def test_report_from_headed_csv_files(spark, posts, scratch):
+    # The daily files and the lookup as CSV, with columns in another order in
+    # one file; readers bind columns by header name, one file per day.
+    def write(path, header, rows):
+        with open(path, "w", newline="") as fh:
+            out = csv.writer(fh)
+            out.writerow(header)
+            for row in rows:
+                out.writerow(["" if v is None else v for v in row])
+
+    write(f"{scratch}/12-07-2020.csv", ["Combined_Key", "Country_Region", "Confirmed"], PREVIOUS)
+    write(f"{scratch}/12-08-2020.csv", ["Confirmed", "Combined_Key", "Country_Region"],
+          [(c, k, r) for k, r, c in CURRENT])
+    write(f"{scratch}/lookup.csv", ["iso2", "code3", "Province_State", "Country_Region", "Population"],
+          LOOKUP)
+    snaps = tables.snapshot_csv(spark, f"{scratch}/12-07-2020.csv", "12-07-2020.csv").unionByName(
+        tables.snapshot_csv(spark, f"{scratch}/12-08-2020.csv", "12-08-2020.csv"))
+    lookup = tables.lookup_csv(spark, f"{scratch}/lookup.csv")
+    log = ops.minute_count_log(posts).selectExpr("timestamp AS ts", "key AS msg_key", "value AS msg_value")
+    rows = report_for_day(spark, snaps, lookup, log, "12-09-2020").collect()
+    got = {r.code: (r.cases, r.new_cases, r.population, r.tweets, r.new_cases_per_tweet) for r in rows}
+    assert got == {
+        "glo": (1806, 126, 338300000, 8, Decimal("15.75")),
+        "DK": (141, 31, 5800000, 2, Decimal("15.50")),
+        "US": (1600, 100, 330000000, 3, Decimal("33.33")),
+        "NA": (45, -5, 2500000, 0, Decimal("0.00")),
+        "IS": (20, None, None, 0, Decimal("0.00")),
+    }
