@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 
 import pandas as pd
@@ -83,4 +82,4 @@ def test_minute_quantiles_within_rank_error(spark, folder):
             target = q * 1440
             ranks = [i + 1 for i, v in enumerate(values) if v == row[name]]
             assert ranks, (day, name)
-            assert min(abs(r - target) for r in ranks) <= math.ceil(0.01 * 1440)
+            assert min(abs(r - target) for r in ranks) <= 14
