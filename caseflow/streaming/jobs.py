@@ -10,6 +10,7 @@ The ``run_*`` helpers run a job over everything available (an
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ def ensure_table(spark: SparkSession, path: str, schema) -> None:
     """Create an empty day-partitioned table at ``path`` when there is none."""
     try:
         spark.read.schema(schema).parquet(path).limit(0).collect()
-    except Exception:
+    except AnalysisException:
         warehouse.create_table(spark.createDataFrame([], schema), path, schema)
 
 
