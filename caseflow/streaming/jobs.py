@@ -18,7 +18,11 @@ from caseflow.session import work_folder
 from caseflow.sources import tables, warehouse
 from caseflow.streaming import counts as count_stream
 from caseflow.streaming import posts as post_stream
-from caseflow.streaming.sources import count_message_stream, post_message_stream
+from caseflow.streaming.sources import (
+    count_message_stream,
+    post_message_stream,
+    table_stream_location,
+)
 
 
 # Jobs of this module that take (spark, data folder) and return their result table.
@@ -43,7 +47,7 @@ def ensure_table(spark: SparkSession, path: str, schema) -> None:
 
 def run_post_stream_job(spark: SparkSession, source_folder: str, word_table: str,
                         count_log: str, quarantine: str, checkpoint: str,
-                        pattern: str = "post_messages*.parquet",
+                        pattern: str | None = "post_messages*.parquet",
                         lateness: str = post_stream.DEFAULT_LATENESS,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """The whole post stream job over everything available, then stop.
@@ -65,7 +69,7 @@ def run_post_stream_job(spark: SparkSession, source_folder: str, word_table: str
 
 
 def run_word_counts(spark: SparkSession, source_folder: str, word_table: str, checkpoint: str,
-                    pattern: str = "post_messages*.parquet",
+                    pattern: str | None = "post_messages*.parquet",
                     lateness: str = post_stream.DEFAULT_LATENESS,
                     updates_log: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
@@ -79,7 +83,7 @@ def run_word_counts(spark: SparkSession, source_folder: str, word_table: str, ch
 
 
 def run_minute_counts(spark: SparkSession, source_folder: str, count_log: str, checkpoint: str,
-                      pattern: str = "post_messages*.parquet",
+                      pattern: str | None = "post_messages*.parquet",
                       lateness: str = post_stream.DEFAULT_LATENESS,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Publish per-minute counts for everything available; returns the summed count log."""
@@ -91,7 +95,7 @@ def run_minute_counts(spark: SparkSession, source_folder: str, count_log: str, c
 
 
 def run_daily_totals(spark: SparkSession, source_folder: str, table: str, checkpoint: str,
-                     pattern: str = "count_messages*.parquet",
+                     pattern: str | None = "count_messages*.parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep daily totals from the count topic for everything available; returns the table."""
     ensure_table(spark, table, count_stream.TOTALS_SCHEMA)
@@ -105,17 +109,18 @@ def daily_word_counts(spark: SparkSession, data_dir: str,
                       lateness: str = post_stream.DEFAULT_LATENESS) -> DataFrame:
     """Streaming word frequencies per UTC day over the post topic, into a fresh word table."""
     work = work_folder(spark, "daily-word-counts")
-    return run_word_counts(spark, data_dir, f"{work}/wordcount", f"{work}/checkpoint",
-                           pattern=f"{tables.POST_MESSAGES}.parquet", lateness=lateness)
+    folder, pattern = table_stream_location(spark, data_dir, tables.POST_MESSAGES)
+    return run_word_counts(spark, folder, f"{work}/wordcount", f"{work}/checkpoint",
+                           pattern=pattern, lateness=lateness)
 
 
 def word_count_updates(spark: SparkSession, data_dir: str,
                        lateness: str = post_stream.DEFAULT_LATENESS) -> DataFrame:
     """The changed running word totals each batch of the streaming word count emitted."""
     work = work_folder(spark, "word-count-updates")
-    run_word_counts(spark, data_dir, f"{work}/wordcount", f"{work}/checkpoint",
-                    pattern=f"{tables.POST_MESSAGES}.parquet", lateness=lateness,
-                    updates_log=f"{work}/updates")
+    folder, pattern = table_stream_location(spark, data_dir, tables.POST_MESSAGES)
+    run_word_counts(spark, folder, f"{work}/wordcount", f"{work}/checkpoint",
+                    pattern=pattern, lateness=lateness, updates_log=f"{work}/updates")
     return spark.read.schema("count bigint, word string, day string, batch_id bigint").parquet(
         f"{work}/updates").select("batch_id", "day", "word", "count")
 
@@ -124,15 +129,16 @@ def minute_post_counts(spark: SparkSession, data_dir: str,
                        lateness: str = post_stream.DEFAULT_LATENESS) -> DataFrame:
     """Streaming per-minute post counts published to a fresh count log, summed per minute and key."""
     work = work_folder(spark, "minute-post-counts")
-    return run_minute_counts(spark, data_dir, f"{work}/count_log", f"{work}/checkpoint",
-                             pattern=f"{tables.POST_MESSAGES}.parquet", lateness=lateness)
+    folder, pattern = table_stream_location(spark, data_dir, tables.POST_MESSAGES)
+    return run_minute_counts(spark, folder, f"{work}/count_log", f"{work}/checkpoint",
+                             pattern=pattern, lateness=lateness)
 
 
 def live_daily_post_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming daily post totals per country code from the count topic."""
     work = work_folder(spark, "live-daily-post-totals")
-    totals = run_daily_totals(spark, data_dir, f"{work}/totals", f"{work}/checkpoint",
-                              pattern=f"{tables.COUNT_MESSAGES}.parquet")
+    folder, pattern = table_stream_location(spark, data_dir, tables.COUNT_MESSAGES)
+    totals = run_daily_totals(spark, folder, f"{work}/totals", f"{work}/checkpoint", pattern=pattern)
     return totals.select("day", "code", F.col("tweets").cast("bigint").alias("tweets"))
 
 
@@ -143,7 +149,7 @@ EVICTION_SCHEMA = (
 
 
 def word_state_eviction(spark: SparkSession, source_folder: str, word_table: str, checkpoint: str,
-                        pattern: str = "post_messages*.parquet", lateness: str = "2 hours",
+                        pattern: str | None = "post_messages*.parquet", lateness: str = "2 hours",
                         max_files_per_trigger: int = 1) -> DataFrame:
     """Run the streaming word count file by file and report, per batch, what the watermark did.
 

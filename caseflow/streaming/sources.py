@@ -30,22 +30,37 @@ COUNT_MESSAGE_SCHEMA = T.StructType([
 ])
 
 
-def landed_stream(spark: SparkSession, folder: str, pattern: str, schema: T.StructType,
+def table_stream_location(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str | None]:
+    """Folder and file pattern to stream a table ``<data_dir>/<table>.parquet`` from.
+
+    A table written by Spark is a folder of part files and is streamed as it
+    is; a table that is one Parquet file is streamed from its parent folder
+    with a pattern picking that file, since a file stream reads folders.
+    """
+    path = f"{data_dir.rstrip('/')}/{table}.parquet"
+    files = spark.read.parquet(path).inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith(f"/{table}.parquet")
+    return (data_dir, f"{table}.parquet") if single else (path, None)
+
+
+def landed_stream(spark: SparkSession, folder: str, pattern: str | None, schema: T.StructType,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream over the Parquet files in ``folder`` whose names match ``pattern``."""
-    reader = spark.readStream.format("parquet").schema(schema).option("pathGlobFilter", pattern)
+    """A stream over the Parquet files in ``folder`` (those matching ``pattern``, if given)."""
+    reader = spark.readStream.format("parquet").schema(schema)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder)
 
 
-def post_message_stream(spark: SparkSession, folder: str, pattern: str = "post_messages*.parquet",
+def post_message_stream(spark: SparkSession, folder: str, pattern: str | None = "post_messages*.parquet",
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Post-topic records as a stream."""
     return landed_stream(spark, folder, pattern, POST_MESSAGE_SCHEMA, max_files_per_trigger)
 
 
-def count_message_stream(spark: SparkSession, folder: str, pattern: str = "count_messages*.parquet",
+def count_message_stream(spark: SparkSession, folder: str, pattern: str | None = "count_messages*.parquet",
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Count-topic records as a stream."""
     return landed_stream(spark, folder, pattern, COUNT_MESSAGE_SCHEMA, max_files_per_trigger)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import shutil
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -125,3 +126,19 @@ def test_summed_log_drops_non_positive_sums(spark):
         "timestamp timestamp, key string, value string, batch_id bigint")
     got = post_stream.summed_count_log(log).select("key", F.col("value")).collect()
     assert [(r.key, r.value) for r in got] == [("dk", 3)]
+
+
+def test_folder_table_streams_like_a_single_file(spark, scratch):
+    d = dt.datetime(2021, 3, 1, tzinfo=UTC)
+    rows = [_post(i, d + dt.timedelta(minutes=11 * i), f"w{i % 5} shared", "SE", partition=i % 3)
+            for i in range(60)]
+    single, split = f"{scratch}/single", f"{scratch}/split"
+    spark.createDataFrame(rows, POST_MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/one")
+    os.makedirs(single)
+    shutil.copy(next(Path(f"{scratch}/one").glob("part-*.parquet")), f"{single}/post_messages.parquet")
+    spark.createDataFrame(rows, POST_MESSAGE_SCHEMA).repartition(4).write.parquet(
+        f"{split}/post_messages.parquet")
+    from_file = _words(jobs.daily_word_counts(spark, single))
+    from_folder = _words(jobs.daily_word_counts(spark, split))
+    assert from_file == from_folder
+    assert from_file[("shared", "03-01-2021")] == 60
