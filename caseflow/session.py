@@ -8,13 +8,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for. Day and minute arithmetic does not depend
-# on the session zone, but UTC keeps printed timestamps readable.
+# on the session zone, but UTC keeps printed timestamps readable. Streaming
+# state (a day of message keys and word totals) lives in RocksDB on executor
+# disk rather than on the executor heap, and each micro-batch uploads only the
+# state files that changed.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
