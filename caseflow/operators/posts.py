@@ -48,9 +48,9 @@ def word_frequency(posts: DataFrame) -> DataFrame:
 
 def daily_word_counts(posts: DataFrame) -> DataFrame:
     """Occurrences of each word per UTC day: ``count``, ``word``, ``day`` (plus ``day_date``)."""
-    return (words_by_day(posts).groupBy("day_date", "day", "word")
+    return (words_by_day(posts).groupBy("day_date", "word")
             .agg(F.count(F.lit(1)).alias("count"))
-            .select("count", "word", "day", "day_date"))
+            .select("count", "word", day_label("day_date").alias("day"), "day_date"))
 
 
 def top_words(word_counts: DataFrame, k: int) -> DataFrame:
@@ -125,21 +125,21 @@ def minute_count_log(posts: DataFrame) -> DataFrame:
 def daily_post_totals(classified: DataFrame) -> DataFrame:
     """Per UTC day: valid posts, located, unlocated, and invalid messages."""
     valid = F.col("reason").isNull()
-    return (with_day(classified).groupBy("day_date", "day").agg(
+    return (classified.groupBy(utc_date("ts").alias("day_date")).agg(
         F.count(F.when(valid, 1)).alias("posts"),
         F.count(F.when(valid & F.col("country_code").isNotNull(), 1)).alias("located"),
         F.count(F.when(~valid, 1)).alias("invalid"))
-        .select("day", "posts", "located",
+        .select(day_label("day_date").alias("day"), "posts", "located",
                 (F.col("posts") - F.col("located")).alias("unlocated"), "invalid")
         .where((F.col("posts") + F.col("invalid")) > 0))
 
 
 def daily_country_post_counts(posts: DataFrame) -> DataFrame:
     """Located posts per UTC day and upper-cased country code."""
-    return (with_day(located_posts(posts))
-            .groupBy("day_date", "day", F.upper("country_code").alias("code"))
+    return (located_posts(posts)
+            .groupBy(utc_date("ts").alias("day_date"), F.upper("country_code").alias("code"))
             .agg(F.count(F.lit(1)).alias("posts"))
-            .select("day", "code", "posts"))
+            .select(day_label("day_date").alias("day"), "code", "posts"))
 
 
 def daily_vocabulary_size(posts: DataFrame) -> DataFrame:
@@ -173,8 +173,7 @@ def approx_daily_vocabulary(posts: DataFrame, relative_error: float = 0.01) -> D
     Repeated messages cannot change a distinct count, so this needs no
     de-duplication shuffle; each task keeps one small sketch per day.
     """
-    return (with_day(posts)
-            .select("day_date", "day", F.explode_outer(tokens("text")).alias("word"))
-            .groupBy("day_date", "day")
+    return (posts.select(utc_date("ts").alias("day_date"), F.explode_outer(tokens("text")).alias("word"))
+            .groupBy("day_date")
             .agg(F.approx_count_distinct("word", relative_error).cast("bigint").alias("words_estimate"))
-            .select("day", "words_estimate"))
+            .select(day_label("day_date").alias("day"), "words_estimate"))
