@@ -142,3 +142,43 @@ def test_folder_table_streams_like_a_single_file(spark, scratch):
     from_folder = _words(jobs.daily_word_counts(spark, split))
     assert from_file == from_folder
     assert from_file[("shared", "03-01-2021")] == 60
+
+
+def test_word_count_updates_match_a_batch_replay(spark, scratch):
+    """Each batch emits exactly the (day, word) totals it changed, with the batch job's value."""
+    from caseflow.plans.posts import daily_word_counts_batch
+
+    d8 = dt.datetime(2020, 12, 8, tzinfo=UTC)
+    d9 = dt.datetime(2020, 12, 9, tzinfo=UTC)
+    copy = _post(1, d8.replace(hour=10, minute=5), "a")
+    batches = [
+        [_post(0, d8.replace(hour=10), "a b"), copy],
+        # A re-delivered copy of offset 1, a new day, and a producer retry under a new offset.
+        [copy, _post(2, d8.replace(hour=11), "b c"), _post(3, d9.replace(hour=1), "a"),
+         _post(4, d8.replace(hour=11), "b c")],
+        # Repeated words, a post without words, an unreadable payload, and a row for the day before.
+        [_post(5, d9.replace(hour=2), "c c"), _post(6, d9.replace(hour=3), ""),
+         (7, 0, d9.replace(hour=4), None, "not json {"), _post(8, d8.replace(hour=12), "d")],
+    ]
+    source = f"{scratch}/in"
+    totals = []
+    for index, rows in enumerate(batches):
+        _land(spark, source, rows)
+        prefix = f"{scratch}/prefix{index}"
+        _land(spark, f"{prefix}/post_messages.parquet", [r for b in batches[:index + 1] for r in b])
+        totals.append(_words(daily_word_counts_batch(spark, prefix)))
+    jobs.run_word_counts(spark, source, f"{scratch}/words", f"{scratch}/cp", pattern="*.parquet",
+                         updates_log=f"{scratch}/updates", max_files_per_trigger=1)
+    updates = spark.read.schema("count bigint, word string, day string, batch_id bigint").parquet(
+        f"{scratch}/updates")
+    got = {}
+    for r in updates.collect():
+        got.setdefault(r.batch_id, {})[(r.word, r.day)] = r["count"]
+    expected = {}
+    for index, now in enumerate(totals):
+        before = totals[index - 1] if index else {}
+        changed = {key: n for key, n in now.items() if before.get(key) != n}
+        if changed:
+            expected[index] = changed
+    assert sorted(expected) == [0, 1, 2]
+    assert got == expected
