@@ -153,9 +153,11 @@ def word_state_eviction(spark: SparkSession, source_folder: str, word_table: str
                         max_files_per_trigger: int = 1) -> DataFrame:
     """Run the streaming word count file by file and report, per batch, what the watermark did.
 
-    For each micro-batch: the watermark in force, the input rows, the rows
-    dropped as late for days already closed, the word totals held in state,
-    and the totals forgotten because their day closed. These come from the
+    For each micro-batch: its watermark, the input rows, the rows dropped as
+    late because their day was closed by the previous batch's watermark, the
+    word totals held in state, and the totals forgotten because this batch's
+    watermark closed their day (a row of such a day still counts, and its
+    total is written, before the day is forgotten). These come from the
     query's progress reports, one small row per batch.
     """
     ensure_table(spark, word_table, warehouse.WORD_SCHEMA)

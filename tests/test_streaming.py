@@ -182,3 +182,63 @@ def test_word_count_updates_match_a_batch_replay(spark, scratch):
             expected[index] = changed
     assert sorted(expected) == [0, 1, 2]
     assert got == expected
+
+
+def test_eviction_report_matches_a_replay_of_the_watermark(spark, scratch):
+    """Per batch: the watermark in force, rows dropped because their day had closed, and the
+    (day, word) totals held and forgotten, recomputed from the rows by hand."""
+    lateness = dt.timedelta(minutes=10)
+    d8 = dt.datetime(2020, 12, 8, tzinfo=UTC)
+    d9, d10 = d8 + dt.timedelta(days=1), d8 + dt.timedelta(days=2)
+    first = _post(2, d9.replace(hour=1), "a")
+    batches = [
+        [_post(0, d8.replace(hour=10), "a b"), _post(1, d8.replace(hour=11), "a")],
+        [first, _post(3, d8.replace(hour=23), "c")],
+        [_post(4, d8.replace(hour=12), "late"), _post(5, d9.replace(hour=2), "c"), first],
+        [_post(6, d10.replace(hour=5), "x"), _post(7, d9.replace(hour=3), "y"),
+         _post(8, d8.replace(hour=5), "z z"), (9, 0, d8.replace(hour=6), None, "broken {")],
+    ]
+    source = f"{scratch}/in"
+    for rows in batches:
+        _land(spark, source, rows)
+    report = jobs.word_state_eviction(spark, source, f"{scratch}/words", f"{scratch}/cp",
+                                      pattern="*.parquet", lateness="10 minutes",
+                                      max_files_per_trigger=1)
+    got = [(r.batch_id, r.watermark, r.input_rows, r.late_rows_dropped, r.state_rows,
+            r.state_rows_removed) for r in report.orderBy("batch_id").collect()]
+
+    def day_end(when):
+        return dt.datetime(when.year, when.month, when.day, tzinfo=UTC) + dt.timedelta(days=1)
+
+    def label(when):
+        return when.strftime("%Y-%m-%dT%H:%M:%S.") + f"{when.microsecond // 1000:03d}Z"
+
+    # A batch drops rows of days closed by the previous batch's watermark, then
+    # forgets the totals of days its own watermark closes; so a row of a day
+    # that closes in this batch still counts before the day's total is dropped.
+    start = dt.datetime(1970, 1, 1, tzinfo=UTC)
+    expected, state, seen, latest, previous = [], set(), set(), None, start
+    counted = {}
+    for batch_id, rows in enumerate(batches + [[]]):
+        watermark = latest - lateness if latest else start
+        late = [r for r in rows if day_end(r[2]) <= previous]
+        for offset, partition, when, _, payload in rows:
+            if day_end(when) <= previous or (partition, offset) in seen:
+                continue
+            seen.add((partition, offset))
+            text = json.loads(payload)["text"] if payload.startswith("{\"") else None
+            state |= {(word, day_end(when)) for word in (text or "").split()}
+            for word in (text or "").split():
+                key = (word, (day_end(when) - dt.timedelta(days=1)).strftime("%m-%d-%Y"))
+                counted[key] = counted.get(key, 0) + 1
+        removed = {key for key in state if key[1] <= watermark}
+        state -= removed
+        if rows or removed:
+            expected.append((batch_id, label(watermark), len(rows), len(late), len(state),
+                             len(removed)))
+        latest = max([latest or watermark] + [r[2] for r in rows])
+        previous = watermark
+    assert [row[3] for row in expected] == [0, 0, 0, 2, 0]
+    assert got == expected
+    assert _words(warehouse.read_table(spark, f"{scratch}/words", warehouse.WORD_SCHEMA)) == counted
+    assert counted[("late", "12-08-2020")] == 1
