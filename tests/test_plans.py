@@ -54,8 +54,13 @@ def test_minute_counts_do_not_read_or_shuffle_post_keys(spark):
     assert not any("text" in e for e in exchanges)
 
 
-@pytest.mark.parametrize("query", [posts.rising_words, posts.daily_vocabulary_size,
-                                   posts.minute_post_counts_batch, posts.daily_top_words])
+@pytest.mark.parametrize("query", [
+    posts.rising_words, posts.daily_vocabulary_size, posts.minute_post_counts_batch,
+    posts.daily_top_words, posts.daily_post_totals, posts.daily_country_post_counts,
+    posts.minute_global_counts, posts.minute_country_counts, posts.located_posts,
+    posts.post_tokens, posts.word_frequency, posts.post_ingest, posts.approx_top_words,
+    posts.minute_volume_quantiles, counts.count_log_reconciliation,
+])
 def test_post_queries_scan_and_parse_once(spark, query):
     text = plan_text(query(spark, data_dir(DATA)))
     assert len(scans_of(text, "post_messages")) == 1
