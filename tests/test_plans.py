@@ -77,6 +77,11 @@ def test_top_words_limit_rows_before_the_shuffle(spark):
     posts.daily_vocabulary_size, posts.approx_daily_vocabulary, posts.late_post_audit,
     counts.merge_partial_counts, cases.country_case_series, cases.snapshot_quality_audit,
     report.daily_country_report, report.posts_cases_correlation, report.report_weekly_trend,
+    posts.daily_post_totals, posts.daily_country_post_counts, posts.minute_global_counts,
+    posts.minute_country_counts, posts.located_posts, posts.post_tokens, posts.word_frequency,
+    posts.minute_volume_quantiles, counts.count_log_reconciliation, counts.count_log_validation,
+    counts.count_codes_without_country, cases.country_case_delta, cases.region_case_deltas,
+    cases.lenient_confirmed, report.global_report_row, report.daily_country_report_cutoff,
 ])
 def test_no_python_in_the_plan(spark, query):
     text = plan_text(query(spark, data_dir(DATA)))
@@ -85,6 +90,10 @@ def test_no_python_in_the_plan(spark, query):
 
 def test_no_nested_loop_or_cartesian_joins(spark):
     for query in (report.daily_country_report, report.posts_cases_correlation,
-                  cases.snapshot_quality_audit, cases.lookup_coverage_audit):
+                  cases.snapshot_quality_audit, cases.lookup_coverage_audit,
+                  report.global_report_row, report.daily_country_report_cutoff,
+                  report.report_table_audit, cases.snapshot_day_pairs, cases.country_lookup_join,
+                  cases.country_level_lookup, counts.count_codes_without_country,
+                  counts.count_log_reconciliation):
         text = plan_text(query(spark, data_dir(DATA)))
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
