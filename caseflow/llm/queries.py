@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.llm.frames import table
@@ -17,7 +17,11 @@ from caseflow.llm.line_dedup import drop_shared_lines
 from caseflow.llm.mixing import plan_mix
 from caseflow.llm.near_duplicates import near_duplicate_classes
 from caseflow.llm.packing import pack
+from caseflow.llm.personal_data import BASE_KINDS, find_personal_data
 from caseflow.llm.quality_rules import judge
+from caseflow.llm.substring_dedup import remove_repeated_strings
+from caseflow.llm.toxicity import fit_on_sample, score
+from caseflow.llm.vector_search import nearest
 
 
 def ranks_file(folder: str | None = None) -> str:
@@ -60,3 +64,49 @@ def documents_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFr
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document: the smallest id in it."""
     return near_duplicate_classes(table(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document.
+
+    ``spans`` lists kind:start:end of everything found; ``base_sha256`` is the digest
+    of the same list for the four kinds that are counted.
+    """
+    found = find_personal_data(table(spark, data_dir, "documents"))
+    base = [kind.name for kind in BASE_KINDS]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return found.select(
+        "doc.doc_id",
+        *[_n_of(kind).alias(f"n_{kind}") for kind in base],
+        F.sha2(listed(F.filter("spans", lambda s: s.kind.isin(base))), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"))
+
+
+def _n_of(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from two thirds of the labels."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    model = fit_on_sample(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document after removing 200-byte strings that occur elsewhere too."""
+    found = remove_repeated_strings(table(spark, data_dir, "documents"), length=200)
+    return found.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"),
+                        "n_removed", F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
