@@ -31,7 +31,7 @@ class Rule:
     high: float = float("inf")
 
 
-# Ratios are 0 for a text without words, so the word count decides there.
+# Ratios are 0 for a text without words, which the word count rejects in any case.
 RULES = (
     Rule("n_words", low=20, high=1_000_000),
     Rule("repeat_word_ratio", high=0.3),
