@@ -74,14 +74,14 @@ def main(argv: list[str] | None = None) -> int:
         from caseflow.streaming.sources import post_message_stream
 
         if args.continuous:
-            jobs.ensure_table(spark, args.word_table, jobs.warehouse.WORD_SCHEMA)
+            jobs.warehouse.ensure_table(spark, args.word_table, jobs.warehouse.WORD_SCHEMA)
             words = post_stream.start_word_counts(
                 post_message_stream(spark, args.source, args.pattern), args.word_table,
                 f"{args.checkpoint}/words", args.lateness, available_now=False,
                 processing_time=args.trigger)
             minutes = post_stream.start_minute_counts(
                 post_message_stream(spark, args.source, args.pattern), args.count_log,
-                f"{args.checkpoint}/minutes", args.lateness, args.quarantine, available_now=False,
+                f"{args.checkpoint}/minutes", args.quarantine, available_now=False,
                 processing_time=args.trigger)
             spark.streams.awaitAnyTermination()
             for q in (words, minutes):

@@ -7,10 +7,11 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Both end in \z: $ would also match before a final line break.
 # Trimmed text that lenient reading accepts: sign, digits, optional fraction.
-LENIENT_NUMBER = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+LENIENT_NUMBER = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
 # Text that strict reading accepts: sign and digits only.
-STRICT_INTEGER = r"^[+-]?[0-9]+$"
+STRICT_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -25,7 +25,8 @@ REASON_SCHEMA = "schema"
 
 # Variant schema names of JSON values allowed for ``text`` and ``place``.
 _TEXT_TYPES = r"^(STRING|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(.*\)|VOID)$"
-_PLACE_TYPES = r"^(OBJECT<.*>|VOID)$"
+# Only the start of an object's type is tested: its field names can hold anything.
+_PLACE_TYPES = r"^(OBJECT<|VOID$)"
 
 
 def _col(c: Column | str) -> Column:

@@ -18,6 +18,7 @@ from caseflow.operators import posts as ops
 from caseflow.session import work_folder
 from caseflow.sources import posts as src
 from caseflow.sources.tables import post_messages
+from caseflow.sources.warehouse import ensure_table
 
 # Fields the word and place queries keep through de-duplication.
 TEXT = ["ts", "text"]
@@ -76,10 +77,15 @@ def post_quarantine(spark: SparkSession, data_dir: str, table: str | None = None
     """Distinct messages whose payload is not a valid post, with the reason.
 
     The rows are written to their own table (a fresh folder under the
-    checkpoint root unless ``table`` is given) and read back from it.
+    checkpoint root unless ``table`` is given) and read back from it. Messages that
+    ``table`` already holds are not added again.
     """
     target = table or work_folder(spark, "quarantine")
     rows = src.quarantined(classified_messages(spark, data_dir, columns=["ts", "payload", "reason"]))
+    if table is not None:
+        ensure_table(spark, target, QUARANTINE_SCHEMA, by=())
+        held = spark.read.schema(QUARANTINE_SCHEMA).parquet(target)
+        rows = rows.join(held, src.MESSAGE_KEY, "left_anti").select(rows.columns)
     rows.write.mode("append").parquet(target)
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(target)
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,6 +52,14 @@ def create_table(rows: DataFrame, path: str, schema: T.StructType) -> None:
     _conform(rows, schema).write.mode("errorifexists").partitionBy("day").parquet(path)
 
 
+def ensure_table(spark: SparkSession, path: str, schema: T.StructType, by: Sequence[str] = ("day",)) -> None:
+    """Create an empty table at ``path``, partitioned by ``by``, when there is none."""
+    try:
+        spark.read.schema(schema).parquet(path).limit(0).collect()
+    except AnalysisException:
+        spark.createDataFrame([], schema).write.mode("errorifexists").partitionBy(*by).parquet(path)
+
+
 def append_rows(rows: DataFrame, path: str, schema: T.StructType) -> None:
     """Append rows to the table; stored rows, repeats included, stay."""
     _conform(rows, schema).write.mode("append").partitionBy("day").parquet(path)

@@ -10,9 +10,12 @@ The ``run_*`` helpers run a job over everything available (an
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import threading
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryListener
 
 from caseflow.session import work_folder
 from caseflow.sources import tables, warehouse
@@ -37,14 +40,6 @@ def _await(*queries) -> None:
             raise RuntimeError(f"streaming query {query.name or query.id} failed: {error}")
 
 
-def ensure_table(spark: SparkSession, path: str, schema) -> None:
-    """Create an empty day-partitioned table at ``path`` when there is none."""
-    try:
-        spark.read.schema(schema).parquet(path).limit(0).collect()
-    except AnalysisException:
-        warehouse.create_table(spark.createDataFrame([], schema), path, schema)
-
-
 def run_post_stream_job(spark: SparkSession, source_folder: str, word_table: str,
                         count_log: str, quarantine: str, checkpoint: str,
                         pattern: str | None = "post_messages*.parquet",
@@ -57,13 +52,13 @@ def run_post_stream_job(spark: SparkSession, source_folder: str, word_table: str
     publishes per-minute counts to ``count_log`` and sets invalid payloads
     aside in ``quarantine``. Returns the word table.
     """
-    ensure_table(spark, word_table, warehouse.WORD_SCHEMA)
+    warehouse.ensure_table(spark, word_table, warehouse.WORD_SCHEMA)
     words = post_stream.start_word_counts(
         post_message_stream(spark, source_folder, pattern, max_files_per_trigger),
         word_table, f"{checkpoint}/words", lateness)
     minutes = post_stream.start_minute_counts(
         post_message_stream(spark, source_folder, pattern, max_files_per_trigger),
-        count_log, f"{checkpoint}/minutes", lateness, quarantine)
+        count_log, f"{checkpoint}/minutes", quarantine)
     _await(words, minutes)
     return warehouse.read_table(spark, word_table, warehouse.WORD_SCHEMA)
 
@@ -74,7 +69,7 @@ def run_word_counts(spark: SparkSession, source_folder: str, word_table: str, ch
                     updates_log: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """The streaming word count over everything available; returns the word table."""
-    ensure_table(spark, word_table, warehouse.WORD_SCHEMA)
+    warehouse.ensure_table(spark, word_table, warehouse.WORD_SCHEMA)
     query = post_stream.start_word_counts(
         post_message_stream(spark, source_folder, pattern, max_files_per_trigger),
         word_table, checkpoint, lateness, updates_log)
@@ -84,12 +79,11 @@ def run_word_counts(spark: SparkSession, source_folder: str, word_table: str, ch
 
 def run_minute_counts(spark: SparkSession, source_folder: str, count_log: str, checkpoint: str,
                       pattern: str | None = "post_messages*.parquet",
-                      lateness: str = post_stream.DEFAULT_LATENESS,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Publish per-minute counts for everything available; returns the summed count log."""
     query = post_stream.start_minute_counts(
         post_message_stream(spark, source_folder, pattern, max_files_per_trigger),
-        count_log, checkpoint, lateness)
+        count_log, checkpoint)
     _await(query)
     return post_stream.summed_count_log(post_stream.read_count_log(spark, count_log))
 
@@ -98,7 +92,7 @@ def run_daily_totals(spark: SparkSession, source_folder: str, table: str, checkp
                      pattern: str | None = "count_messages*.parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep daily totals from the count topic for everything available; returns the table."""
-    ensure_table(spark, table, count_stream.TOTALS_SCHEMA)
+    warehouse.ensure_table(spark, table, count_stream.TOTALS_SCHEMA)
     query = count_stream.start_daily_totals(
         count_message_stream(spark, source_folder, pattern, max_files_per_trigger), table, checkpoint)
     _await(query)
@@ -125,13 +119,11 @@ def word_count_updates(spark: SparkSession, data_dir: str,
         f"{work}/updates").select("batch_id", "day", "word", "count")
 
 
-def minute_post_counts(spark: SparkSession, data_dir: str,
-                       lateness: str = post_stream.DEFAULT_LATENESS) -> DataFrame:
+def minute_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming per-minute post counts published to a fresh count log, summed per minute and key."""
     work = work_folder(spark, "minute-post-counts")
     folder, pattern = table_stream_location(spark, data_dir, tables.POST_MESSAGES)
-    return run_minute_counts(spark, folder, f"{work}/count_log", f"{work}/checkpoint",
-                             pattern=pattern, lateness=lateness)
+    return run_minute_counts(spark, folder, f"{work}/count_log", f"{work}/checkpoint", pattern=pattern)
 
 
 def live_daily_post_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,6 +134,29 @@ def live_daily_post_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.select("day", "code", F.col("tweets").cast("bigint").alias("tweets"))
 
 
+class _ProgressLog(StreamingQueryListener):
+    """Every progress report of the streaming queries run while it listens.
+
+    A query itself keeps only its latest reports.
+    """
+
+    def __init__(self) -> None:
+        self.reports: dict[str, list] = {}
+        self.ended: dict[str, threading.Event] = defaultdict(threading.Event)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self.reports.setdefault(str(event.progress.runId), []).append(event.progress)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended[str(event.runId)].set()
+
+
 EVICTION_SCHEMA = (
     "batch_id bigint, watermark string, input_rows bigint, late_rows_dropped bigint, "
     "state_rows bigint, state_rows_removed bigint"
@@ -158,15 +173,23 @@ def word_state_eviction(spark: SparkSession, source_folder: str, word_table: str
     word totals held in state, and the totals forgotten because this batch's
     watermark closed their day (a row of such a day still counts, and its
     total is written, before the day is forgotten). These come from the
-    query's progress reports, one small row per batch.
+    query's progress reports, one small row per batch, all of them kept.
     """
-    ensure_table(spark, word_table, warehouse.WORD_SCHEMA)
-    query = post_stream.start_word_counts(
-        post_message_stream(spark, source_folder, pattern, max_files_per_trigger),
-        word_table, checkpoint, lateness)
-    _await(query)
+    warehouse.ensure_table(spark, word_table, warehouse.WORD_SCHEMA)
+    log = _ProgressLog()
+    spark.streams.addListener(log)
+    try:
+        query = post_stream.start_word_counts(
+            post_message_stream(spark, source_folder, pattern, max_files_per_trigger),
+            word_table, checkpoint, lateness)
+        _await(query)
+        # Reports arrive in order and before the notice that the query has ended.
+        if not log.ended[str(query.runId)].wait(timeout=300):
+            raise RuntimeError("the end of the streaming query was never reported")
+    finally:
+        spark.streams.removeListener(log)
     rows = []
-    for progress in query.recentProgress:
+    for progress in log.reports.get(str(query.runId), []):
         operators = progress.stateOperators
         rows.append((
             progress.batchId,

@@ -10,14 +10,16 @@ batches.
 
 Word totals are a streaming aggregation per (day window, word) in update
 mode; each batch's changed totals are merged into the day-partitioned word
-table, rewriting only the touched days. Per-minute post counts need no state
-beyond de-duplication: each batch's counts are published as that batch's own
-slice of the count log, so a replayed batch replaces its slice.
+table, rewriting only the touched days. Per-minute post counts keep no stream
+state and no watermark, so a post counts however late it arrives: the keys of
+counted messages are stored in slices by topic partition, offset range and batch,
+and a batch is compared only with the ranges it touches. Each batch's counts are
+its own slice of the count log, so a replayed batch replaces its slice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +38,15 @@ COUNT_LOG_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
+OFFSETS_PER_RANGE = 1 << 20
+
+COUNTED_SCHEMA = T.StructType([
+    T.StructField("msg_partition", T.IntegerType()),
+    T.StructField("msg_offset", T.LongType()),
+    T.StructField("range", T.StringType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("msg_partition", T.IntegerType()),
     T.StructField("msg_offset", T.LongType()),
@@ -91,23 +102,43 @@ def word_table_writer(word_table: str, updates_log: str | None = None):
     return write
 
 
-def count_log_writer(count_log: str, quarantine: str | None = None):
+def _first_time(batch: DataFrame, batch_id: int, counted: str) -> DataFrame:
+    """Rows of the batch whose message no other batch has counted.
+
+    Only the stored offset ranges that the batch touches are read; their number is
+    the number of offsets in the batch over ``OFFSETS_PER_RANGE``, at most.
+    """
+    touched = [row.range for row in batch.select(_offset_range()).distinct().collect()]
+    earlier = (batch.sparkSession.read.schema(COUNTED_SCHEMA).parquet(counted)
+               .where(F.col("range").isin(touched) & (F.col("batch_id") != batch_id)))
+    return batch.join(earlier.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
+
+
+def _offset_range() -> Column:
+    """Topic partition and offset range of a message, as a folder name."""
+    return F.concat_ws("-", "msg_partition", F.floor(F.col("msg_offset") / OFFSETS_PER_RANGE)).alias("range")
+
+
+def count_log_writer(count_log: str, counted: str, quarantine: str | None = None):
     """``foreachBatch`` function publishing a batch's per-minute counts to the count log.
 
-    Each batch writes its own slice ``batch_id=<id>``, replacing it on replay.
-    Invalid payloads go to ``quarantine`` the same way.
+    Each batch writes its own slice ``batch_id=<id>``, replacing it on replay, and
+    the keys it counted to ``counted``. Invalid payloads go to ``quarantine`` the
+    same way. Counting moves only keys, times and codes, never a post's text.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Two writes read the batch; checkpoint it once so the de-duplication
-        # state is updated once.
-        kept = batch.checkpoint(eager=True) if quarantine is not None else batch
-        valid = kept.where(F.col("reason").isNull())
-        (minute_count_log(valid)
+        narrow = batch.select(*MESSAGE_KEY, "ts", "country_code", "reason").distinct()
+        fresh = _first_time(narrow, batch_id, counted)
+        (minute_count_log(fresh.where(F.col("reason").isNull()))
          .write.mode("overwrite").parquet(f"{count_log}/batch_id={batch_id}"))
         if quarantine is not None:
-            (kept.where(F.col("reason").isNotNull())
-             .select("msg_partition", "msg_offset", "ts", "payload", "reason")
+            invalid = (batch.where(F.col("reason").isNotNull())
+                       .select("msg_partition", "msg_offset", "ts", "payload", "reason").distinct())
+            (_first_time(invalid, batch_id, counted)
              .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
+        (fresh.select(*MESSAGE_KEY, _offset_range(), F.lit(batch_id).cast("bigint").alias("batch_id"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("range", "batch_id").parquet(counted))
     return write
 
 
@@ -143,15 +174,19 @@ def start_word_counts(messages: DataFrame, word_table: str, checkpoint: str,
     return writer.start()
 
 
-def start_minute_counts(messages: DataFrame, count_log: str, checkpoint: str,
-                        lateness: str = DEFAULT_LATENESS, quarantine: str | None = None,
+def start_minute_counts(messages: DataFrame, count_log: str, checkpoint: str, quarantine: str | None = None,
                         available_now: bool = True, processing_time: str | None = None,
                         query_name: str | None = None):
-    """Start publishing per-minute post counts to ``count_log``; returns the query."""
-    writer = (distinct_message_stream(messages, lateness).writeStream
+    """Start publishing per-minute post counts to ``count_log``; returns the query.
+
+    The keys of counted messages are kept beside the stream's ``checkpoint``.
+    """
+    counted = f"{checkpoint.rstrip('/')}-counted"
+    warehouse.ensure_table(messages.sparkSession, counted, COUNTED_SCHEMA, ["range", "batch_id"])
+    writer = (parse_messages(messages).writeStream
               .outputMode("append")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(count_log_writer(count_log, quarantine)))
+              .foreachBatch(count_log_writer(count_log, counted, quarantine)))
     if query_name:
         writer = writer.queryName(query_name)
     writer = (writer.trigger(availableNow=True) if available_now

@@ -97,8 +97,8 @@ def test_replayed_batch_replaces_its_count_log_slice(spark, scratch):
     first = {(r.timestamp, r.key): r.value for r in
              jobs.run_minute_counts(spark, source, log, checkpoint, pattern="*.parquet").collect()}
     # Forget that batch 0 committed, as after a crash between the sink write and the commit.
-    commit = Path(checkpoint) / "commits" / "0"
-    os.remove(commit)
+    for name in ("0", ".0.crc"):
+        os.remove(Path(checkpoint) / "commits" / name)
     again = {(r.timestamp, r.key): r.value for r in
              jobs.run_minute_counts(spark, source, log, checkpoint, pattern="*.parquet").collect()}
     assert again == first
