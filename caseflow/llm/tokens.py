@@ -21,7 +21,8 @@ from caseflow.llm.text_arrays import SubstringHash
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
-_CACHED_PIECES = 1_500_000
+# About 50 MB in a worker process, which stays alive between tasks.
+_CACHED_PIECES = 300_000
 
 
 @lru_cache(maxsize=1)
