@@ -83,12 +83,13 @@ def fit(texts: pa.Array, labels: np.ndarray, dimensions: int = 8, steps: int = 1
         spaced, (starts, ends), numbers, bounds = _distinct_words(data, offsets)
         buckets, begins = word_bags(spaced, starts, ends)
         docs += [np.unique(numbers[a:b]) + n_words for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        bags.append(buckets)
+        bags.append(buckets.astype(np.int32))  # the largest array on the driver
         bag_starts.append(begins + n_grams)
         n_words, n_grams = n_words + len(starts), n_grams + len(buckets)
     if not n_words:
         return Model(np.zeros(_BUCKETS, np.float32), 0.0)
     flat, begins = np.concatenate(bags), np.concatenate([*bag_starts, [n_grams]])
+    del bags, bag_starts
     used = [i for i, words in enumerate(docs) if len(words)]
     rng = np.random.default_rng(seed)
     vectors = rng.normal(0, 0.1, (_BUCKETS, dimensions)).astype(np.float32)
