@@ -99,7 +99,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    model = fit_on_sample(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_on_sample(docs, labels)
     return score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

@@ -56,18 +56,18 @@ def word_bags(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[n
     return (np.concatenate(buckets)[order] % np.uint64(_BUCKETS)).astype(np.int64), np.cumsum(sizes) - sizes
 
 
-def _distinct_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct words of a slice with spaces between them (bytes, starts, ends), and
-    for each text its word numbers as (numbers, bounds)."""
+def _distinct_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct words of a slice with spaces between them (bytes, starts and ends), for
+    each text its word numbers as (numbers, bounds), and the hash of each word."""
     folded = _FOLD[data]
     starts, ends, bounds = words_of(folded, offsets)
-    _, where, numbers = np.unique(SubstringHash(folded).of(starts, ends), return_index=True, return_inverse=True)
+    hashes, where, numbers = np.unique(SubstringHash(folded).of(starts, ends), return_index=True, return_inverse=True)
     lengths = ends[where] - starts[where]
     begins = 1 + np.cumsum(lengths + 1) - (lengths + 1)
     spaced = np.full(int(lengths.sum()) + len(lengths) + 1, 32, np.uint8)
     step = np.arange(int(lengths.sum())) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     spaced[np.repeat(begins, lengths) + step] = folded[np.repeat(starts[where], lengths) + step]
-    return spaced, np.stack([begins, begins + lengths]), numbers, bounds
+    return spaced, np.stack([begins, begins + lengths]), numbers, bounds, hashes
 
 
 def fit(texts: pa.Array, labels: np.ndarray, dimensions: int = 8, steps: int = 1000, seed: int = 0) -> Model:
@@ -78,14 +78,20 @@ def fit(texts: pa.Array, labels: np.ndarray, dimensions: int = 8, steps: int = 1
     Small samples are passed over more often, up to about ``steps`` batches.
     """
     bags, bag_starts, docs = [], [], []
+    known, ids = np.empty(0, np.uint64), np.empty(0, np.int64)  # hashes in order, and their word numbers
     n_words = n_grams = 0
     for _, data, offsets in text_slices(texts):
-        spaced, (starts, ends), numbers, bounds = _distinct_words(data, offsets)
-        buckets, begins = word_bags(spaced, starts, ends)
-        docs += [np.unique(numbers[a:b]) + n_words for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        bags.append(buckets.astype(np.int32))  # the largest array on the driver
+        spaced, (starts, ends), numbers, bounds, hashes = _distinct_words(data, offsets)
+        new = ~np.isin(hashes, known, assume_unique=True)
+        buckets, begins = word_bags(spaced, starts[new], ends[new])
+        known, ids = np.append(known, hashes[new]), np.append(ids, n_words + np.arange(new.sum()))
+        order = np.argsort(known)
+        known, ids = known[order], ids[order]
+        own = ids[np.searchsorted(known, hashes)][numbers]
+        docs += [np.unique(own[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        bags.append(buckets.astype(np.int32))
         bag_starts.append(begins + n_grams)
-        n_words, n_grams = n_words + len(starts), n_grams + len(buckets)
+        n_words, n_grams = len(known), n_grams + len(buckets)
     if not n_words:
         return Model(np.zeros(_BUCKETS, np.float32), 0.0)
     flat, begins = np.concatenate(bags), np.concatenate([*bag_starts, [n_grams]])
@@ -126,17 +132,19 @@ def fit(texts: pa.Array, labels: np.ndarray, dimensions: int = 8, steps: int = 1
     return Model((vectors @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32), bias)
 
 
-def fit_on_sample(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-                  max_rows: int = 20_000) -> Model:
-    """Fit on at most ``max_rows`` labelled texts, chosen by hash of the text.
+def fit_on_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  label_col: str = "toxic", max_rows: int = 20_000) -> Model:
+    """Fit on the texts of at most ``max_rows`` labels, chosen by hash of the id.
 
-    The sample reaches the driver as lists of distinct words, so a long text costs
-    no more than its vocabulary. Rows without a label are left out.
+    The chosen labels are few enough to broadcast, so texts are not shuffled. The
+    sample reaches the driver as lists of distinct words: a long text costs no more
+    than its vocabulary. Labels that are NULL or have no text are left out.
     """
-    rows = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
+    chosen = (labels.where(F.col(label_col).isNotNull()).select(id_col, F.col(label_col).cast("double").alias("label"))
+              .orderBy(F.xxhash64(id_col), id_col, "label").limit(max_rows))
     words = F.array_join(F.array_distinct(F.split(F.lower(text_col), r'[\s.,;:!?()\[\]{}"|]+')), " ")
-    sample = (rows.select(words.alias("words"), F.col(label_col).cast("double").alias("label"),
-                          F.xxhash64(text_col).alias("turn")).orderBy("turn", "label").limit(max_rows).toArrow())
+    sample = (docs.where(F.col(text_col).isNotNull()).select(id_col, text_col).join(F.broadcast(chosen), id_col)
+              .select(words.alias("words"), "label").toArrow())
     if not sample.num_rows:
         return Model(np.zeros(_BUCKETS, np.float32), 0.0)
     return fit(sample.column("words").combine_chunks(), np.asarray(sample.column("label")))
@@ -150,7 +158,7 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in text_slices(batch.column(1)):
-                spaced, (starts, ends), numbers, bounds = _distinct_words(data, offsets)
+                spaced, (starts, ends), numbers, bounds, _ = _distinct_words(data, offsets)
                 scores = np.zeros(len(offsets) - 1)
                 filled = np.flatnonzero(np.diff(bounds))
                 if len(filled):
