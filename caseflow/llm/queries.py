@@ -18,6 +18,7 @@ from caseflow.llm.mixing import plan_mix
 from caseflow.llm.near_duplicates import near_duplicate_classes
 from caseflow.llm.packing import pack
 from caseflow.llm.personal_data import BASE_KINDS, find_personal_data
+from caseflow.llm.quality_classifier import quality_scores
 from caseflow.llm.quality_rules import judge
 from caseflow.llm.substring_dedup import remove_repeated_strings
 from caseflow.llm.toxicity import fit_on_sample, score
@@ -110,3 +111,8 @@ def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> Da
     return found.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"),
                         "n_removed", F.size("spans").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def quality_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A learned quality score for every document."""
+    return quality_scores(table(spark, data_dir, "documents"))
