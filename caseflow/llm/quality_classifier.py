@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseflow.llm.frames import saved
 from caseflow.llm.quality_rules import RULES, judge
 
+FEATURES = 1 << 14
+
 
 def label_accuracies(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
     """Probability that each vote pattern means a good document.
@@ -36,30 +38,39 @@ def quality_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                    max_rows: int = 20_000) -> DataFrame:
     """(id, ``score``) for every row: the probability that the document is good.
 
-    Each quality rule is a labeller. Only the counts of their vote patterns, at most
-    two to the number of rules, reach the driver. Posterior labels of at most
-    ``max_rows`` documents, chosen by hash, train a linear scorer over hashed word
-    endings. NULL and empty texts have no features; an empty table gives no rows.
+    Each quality rule is a labeller that votes on every document. The counts of the
+    vote patterns, at most two to the number of rules, reach the driver, which
+    estimates how far each labeller can be trusted. The resulting labels of at most
+    ``max_rows`` documents, chosen by hash of the id, train a linear scorer over
+    hashed word endings, so that it judges the wording and not the rules' own counts.
+
+    A NULL text is empty; texts without words all get the same score. Repeated rows
+    are scored alike, a row without an id is scored but never trains, and an empty
+    table gives no rows.
     """
-    names = [rule.metric for rule in RULES]
-    voted = judge(docs, text_col).select(
-        F.col(f"doc.{id_col}").alias(id_col), F.coalesce(f"doc.{text_col}", F.lit("")).alias("text"),
-        F.array(*[F.array_contains("failed_rules", n).cast("int") for n in names]).alias("votes"))
-    patterns = voted.groupBy("votes").count().collect()
-    endings = F.transform(F.split("text", r"[\x20\x09-\x0D]+"), lambda word: F.right(word, F.lit(3)))
+    words = F.split(F.coalesce(F.col(text_col), F.lit("")), r"[\x20\x09-\x0D]+")
+    endings = F.transform(words, lambda word: F.right(word, F.lit(3))).alias("endings")
+    votes = [F.array_contains("failed_rules", rule.metric).cast("int") for rule in RULES]
+    voted = saved(judge(docs, text_col).select(F.col(f"doc.{id_col}").alias(id_col), F.array(*votes).alias("votes")))
+    patterns = voted.groupBy("votes").count().orderBy("votes").collect()
     if not patterns:
         return voted.select(id_col, F.lit(0.0).alias("score"))
     good = label_accuracies(np.array([p.votes for p in patterns], float), np.array([p["count"] for p in patterns], float))
-    posteriors = docs.sparkSession.createDataFrame(
+    labels = docs.sparkSession.createDataFrame(
         [(p.votes, float(g)) for p, g in zip(patterns, good, strict=True)], "votes array<int>, good double")
-    sample = voted.orderBy(F.xxhash64(id_col), id_col).limit(max_rows).join(F.broadcast(posteriors), "votes")
-    # A posterior label is two weighted ones.
-    train = sample.select(endings.alias("endings"), F.explode(F.array(
+    # At most ``max_rows`` narrow rows, so the texts they choose are not shuffled.
+    chosen = (voted.where(F.col(id_col).isNotNull()).orderBy(F.xxhash64(id_col), id_col, "votes").limit(max_rows)
+              .join(F.broadcast(labels), "votes").groupBy(id_col).agg(F.avg("good").alias("good")))
+    counter = HashingTF(numFeatures=FEATURES, inputCol="endings", outputCol="counts")
+    scaler = Normalizer(inputCol="counts", outputCol="features")
+    texts = docs.select(F.col(id_col), endings)
+    sample = saved(scaler.transform(counter.transform(texts.join(F.broadcast(chosen), id_col))).select("features", "good"))
+    if sample.isEmpty():
+        return docs.select(id_col, F.lit(float(good.mean())).alias("score"))
+    # An uncertain label counts as both, each with its probability.
+    train = sample.select("features", F.explode(F.array(
         F.struct(F.lit(1.0).alias("label"), F.col("good").alias("weight")),
-        F.struct(F.lit(0.0).alias("label"), (1 - F.col("good")).alias("weight")))).alias("l")).select("endings", "l.*")
-    model = Pipeline(stages=[
-        HashingTF(numFeatures=1 << 14, inputCol="endings", outputCol="counts"),
-        Normalizer(inputCol="counts", outputCol="features"),
-        LogisticRegression(weightCol="weight", maxIter=20, regParam=1e-4)]).fit(train)
-    rows = docs.select(id_col, F.coalesce(text_col, F.lit("")).alias("text")).select(id_col, endings.alias("endings"))
-    return model.transform(rows).select(id_col, F.get(vector_to_array("probability"), F.lit(1)).alias("score"))
+        F.struct(F.lit(0.0).alias("label"), (1 - F.col("good")).alias("weight")))).alias("l")).select("features", "l.*")
+    model = LogisticRegression(weightCol="weight", maxIter=20, regParam=1e-4).fit(train)
+    return model.transform(scaler.transform(counter.transform(texts))).select(
+        id_col, F.get(vector_to_array("probability"), F.lit(1)).alias("score"))

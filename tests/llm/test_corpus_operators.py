@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from caseflow.llm import mixing, near_duplicates, packing, personal_data, quality_rules, toxicity, vector_search
+from caseflow.llm import mixing, near_duplicates, packing, personal_data, quality_classifier, quality_rules, toxicity, vector_search
 from caseflow.llm.components import connected_components
 from caseflow.llm.line_dedup import drop_shared_lines
 from caseflow.llm.substring_dedup import remove_repeated_strings
@@ -56,6 +56,35 @@ def test_quality_measures(spark):
     assert got[0].failed_rules == ["n_words", "mean_word_chars", "stop_word_ratio"]
 
 
+def test_labeller_trust_is_recovered_from_votes_alone():
+    rng = np.random.default_rng(1)
+    good = rng.random(20_000) < 0.7
+    # Objection rates to good and to bad documents; the last labeller only guesses.
+    rates = np.array([[0.02, 0.8], [0.1, 0.7], [0.05, 0.6], [0.3, 0.3]])
+    votes = (rng.random((20_000, 4)) < np.where(good[:, None], rates[:, 0], rates[:, 1])).astype(float)
+    patterns, inverse, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
+    believed = quality_classifier.label_accuracies(patterns, counts)[inverse.ravel()] > 0.5
+    assert (believed == good).mean() > 0.9
+    assert (believed == good).mean() > ((votes.mean(axis=1) < 0.5) == good).mean()
+
+
+def test_quality_scores(spark):
+    rng = random.Random(31)
+    stops = quality_rules.STOP_WORDS
+    prose = [" ".join(rng.choice(stops if rng.random() < 0.3 else WORDS) for _ in range(rng.randint(40, 200)))
+             for _ in range(240)]
+    junk = [" ".join(rng.choice(["$$$", "|zzq|", "#win#", "xxqk"]) for _ in range(rng.randint(5, 60))) for _ in range(80)]
+    docs = _docs(spark, [*prose, *junk, None, "", " \n", "the " * 30_000])
+    docs = docs.union(docs.where("doc_id = 0")).union(docs.where("doc_id = 1").withColumn("doc_id", F.lit(None)))
+    rows = quality_classifier.quality_scores(docs).collect()
+    got = {r.doc_id: r.score for r in rows}
+    assert len(rows) == 326 and all(0 <= r.score <= 1 for r in rows)
+    ranked = sorted(range(320), key=got.get)
+    assert sum(i >= 240 for i in ranked[:80]) >= 76 and sum(got[i] > 0.5 for i in range(240)) >= 230
+    assert got[320] == got[321] and len({r.score for r in rows if r.doc_id == 0}) == 1
+    assert quality_classifier.quality_scores(docs.limit(0)).count() == 0
+
+
 def test_line_dedup(spark):
     shared = "A shared line of text"
     texts = [f"one\n{shared}\n{shared}", f" {shared.upper()}\t\nown line number two\n", None, "", "short\nshort", "short",
