@@ -125,7 +125,8 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
     again = F.col("whole") | (F.col("next") & F.coalesce(
         (F.col("place") <= F.col("last")) | (F.col("place") == F.col("extra")), F.lit(False)))
     times = F.col("passes") + F.when(again, 1).otherwise(0)
-    return (in_blocks(rows).join(taken, ["number", "block"]).join(cuts, "number", "left")
+    # One row a source, like ``sources`` above: small, and a hot source stays spread out.
+    return (in_blocks(rows).join(taken, ["number", "block"]).join(F.broadcast(cuts), "number", "left")
             .select("doc", "size", "source_size", "target", F.slice("dealt", F.lit(1), times).alias("shards"), "place"))
 
 
