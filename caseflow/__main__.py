@@ -1,6 +1,7 @@
 """Command line: run the two jobs, or any named query, on a Spark session.
 
     python -m caseflow daily-report --data-dir DIR --report-table PATH [--run-date MM-dd-yyyy]
+    python -m caseflow daily-report --count-log PATH --snapshots DIR --lookup FILE --report-table PATH
     python -m caseflow post-stream --source DIR --word-table PATH --count-log PATH \\
         --quarantine PATH --checkpoint PATH [--continuous --trigger "60 seconds"]
     python -m caseflow query NAME --data-dir DIR --out PATH
@@ -36,7 +37,10 @@ def main(argv: list[str] | None = None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
 
     rep = sub.add_parser("daily-report", help="build one day's country report and store it")
-    rep.add_argument("--data-dir", required=True)
+    rep.add_argument("--data-dir", help="folder of input tables, for what the next three leave out")
+    rep.add_argument("--count-log", help="count log written by post-stream")
+    rep.add_argument("--snapshots", help="folder of daily case files MM-dd-yyyy.csv")
+    rep.add_argument("--lookup", help="country lookup CSV")
     rep.add_argument("--report-table", required=True)
     rep.add_argument("--run-date", default=None, help="MM-dd-yyyy; default today (UTC)")
 
@@ -67,7 +71,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "daily-report":
         from caseflow.plans.report import daily_report_job
 
-        daily_report_job(spark, args.data_dir, args.report_table, args.run_date)
+        daily_report_job(spark, args.data_dir, args.report_table, args.run_date,
+                         args.count_log, args.snapshots, args.lookup)
     elif args.command == "post-stream":
         from caseflow.streaming import jobs
         from caseflow.streaming import posts as post_stream

@@ -1,15 +1,22 @@
-"""Reading the count topic: partial per-minute post counts keyed by country code."""
+"""Reading the count topic and the stored count log: partial per-minute post counts keyed by country code."""
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.functions.dates import utc_midnight
 
+COUNT_LOG_SCHEMA = "timestamp timestamp, key string, value string, batch_id long"
+
+
+def read_count_log(spark: SparkSession, path: str) -> DataFrame:
+    """Every row the post stream published, with the batch that published it."""
+    return spark.read.schema(COUNT_LOG_SCHEMA).parquet(path)
+
 
 def day_scan(count_messages: DataFrame, day: dt.date, end: dt.datetime | None = None,
              partitions: Iterable[int] | None = None) -> DataFrame:

@@ -7,6 +7,8 @@ applied later reach the scan through Catalyst.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,6 +91,11 @@ def snapshot_csv(spark: SparkSession, path: str, source_file: str) -> DataFrame:
     return df.select(*cols)
 
 
+def snapshot_files(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
+    """The named daily case CSVs of a folder as one table."""
+    return reduce(DataFrame.unionByName, [snapshot_csv(spark, f"{folder.rstrip('/')}/{n}", n) for n in names])
+
+
 def lookup_csv(spark: SparkSession, path: str) -> DataFrame:
     """The headed country lookup CSV, every column as text, bound by header name."""
     df = spark.read.option("header", True).option("inferSchema", False).csv(path)

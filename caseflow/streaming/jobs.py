@@ -19,6 +19,7 @@ from pyspark.sql.streaming.listener import StreamingQueryListener
 
 from caseflow.session import work_folder
 from caseflow.sources import tables, warehouse
+from caseflow.sources.count_log import read_count_log
 from caseflow.streaming import counts as count_stream
 from caseflow.streaming import posts as post_stream
 from caseflow.streaming.sources import (
@@ -85,7 +86,7 @@ def run_minute_counts(spark: SparkSession, source_folder: str, count_log: str, c
         post_message_stream(spark, source_folder, pattern, max_files_per_trigger),
         count_log, checkpoint)
     _await(query)
-    return post_stream.summed_count_log(post_stream.read_count_log(spark, count_log))
+    return post_stream.summed_count_log(read_count_log(spark, count_log))
 
 
 def run_daily_totals(spark: SparkSession, source_folder: str, table: str, checkpoint: str,

@@ -31,13 +31,6 @@ from caseflow.sources.posts import MESSAGE_KEY, parse_messages
 
 DEFAULT_LATENESS = "48 hours"
 
-COUNT_LOG_SCHEMA = T.StructType([
-    T.StructField("timestamp", T.TimestampType()),
-    T.StructField("key", T.StringType()),
-    T.StructField("value", T.StringType()),
-    T.StructField("batch_id", T.LongType()),
-])
-
 OFFSETS_PER_RANGE = 1 << 20
 
 COUNTED_SCHEMA = T.StructType([
@@ -194,11 +187,6 @@ def start_minute_counts(messages: DataFrame, count_log: str, checkpoint: str, qu
     return writer.start()
 
 
-def read_count_log(spark: SparkSession, count_log: str) -> DataFrame:
-    """Every published count-log row, with the batch that published it."""
-    return spark.read.schema(COUNT_LOG_SCHEMA).parquet(count_log)
-
-
 def summed_count_log(count_log: DataFrame) -> DataFrame:
     """The count log summed per (timestamp, key), keeping sums above 0."""
     return (count_log.groupBy("timestamp", "key")

@@ -14,9 +14,11 @@ from decimal import Decimal
 import pytest
 
 from caseflow.operators import posts as ops
-from caseflow.plans.report import report_for_day
+from caseflow.plans.report import daily_report_job, report_for_day
 from caseflow.sources import tables
 from caseflow.sources.posts import distinct_messages, valid_posts
+from caseflow.streaming.jobs import run_post_stream_job
+from caseflow.streaming.sources import POST_MESSAGE_SCHEMA
 
 UTC = dt.timezone.utc
 
@@ -120,21 +122,42 @@ def test_report_with_original_cutoff(spark, posts):
     assert got["glo"][5:7] == (7, Decimal("18.00"))
 
 
-def test_report_from_headed_csv_files(spark, posts, scratch):
+def _write_csv_inputs(folder):
     # The daily files and the lookup as CSV, with columns in another order in
     # one file; readers bind columns by header name, one file per day.
-    def write(path, header, rows):
-        with open(path, "w", newline="") as fh:
+    def write(name, header, rows):
+        with open(f"{folder}/{name}", "w", newline="") as fh:
             out = csv.writer(fh)
             out.writerow(header)
             for row in rows:
                 out.writerow(["" if v is None else v for v in row])
 
-    write(f"{scratch}/12-07-2020.csv", ["Combined_Key", "Country_Region", "Confirmed"], PREVIOUS)
-    write(f"{scratch}/12-08-2020.csv", ["Confirmed", "Combined_Key", "Country_Region"],
-          [(c, k, r) for k, r, c in CURRENT])
-    write(f"{scratch}/lookup.csv", ["iso2", "code3", "Province_State", "Country_Region", "Population"],
-          LOOKUP)
+    write("12-07-2020.csv", ["Combined_Key", "Country_Region", "Confirmed"], PREVIOUS)
+    write("12-08-2020.csv", ["Confirmed", "Combined_Key", "Country_Region"], [(c, k, r) for k, r, c in CURRENT])
+    write("lookup.csv", ["iso2", "code3", "Province_State", "Country_Region", "Population"], LOOKUP)
+
+
+def test_report_from_the_streams_count_log_and_csv_files(spark, scratch):
+    messages = spark.createDataFrame([(i % 2, i, _ts(t), None, p) for i, (t, p) in enumerate(POSTS)],
+                                     POST_MESSAGE_SCHEMA)
+    messages.write.parquet(f"{scratch}/landed")
+    run_post_stream_job(spark, f"{scratch}/landed", f"{scratch}/words", f"{scratch}/log", f"{scratch}/bad",
+                        f"{scratch}/checkpoint", pattern="*.parquet")
+    _write_csv_inputs(scratch)
+    stored = daily_report_job(spark, None, f"{scratch}/report", "12-09-2020", f"{scratch}/log", scratch,
+                              f"{scratch}/lookup.csv")
+    got = {r.code: (r.cases, r.new_cases, r.tweets, r.new_cases_per_tweet) for r in stored.collect()}
+    assert got == {
+        "glo": (1806, 126, 8, Decimal("15.75")), "DK": (141, 31, 2, Decimal("15.50")),
+        "US": (1600, 100, 3, Decimal("33.33")), "NA": (45, -5, 0, Decimal("0.00")),
+        "IS": (20, None, 0, Decimal("0.00")),
+    }
+    with pytest.raises(ValueError):
+        daily_report_job(spark, None, f"{scratch}/report", "12-09-2020", f"{scratch}/log")
+
+
+def test_report_from_headed_csv_files(spark, posts, scratch):
+    _write_csv_inputs(scratch)
     snaps = tables.snapshot_csv(spark, f"{scratch}/12-07-2020.csv", "12-07-2020.csv").unionByName(
         tables.snapshot_csv(spark, f"{scratch}/12-08-2020.csv", "12-08-2020.csv"))
     lookup = tables.lookup_csv(spark, f"{scratch}/lookup.csv")
