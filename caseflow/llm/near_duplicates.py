@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,13 +72,14 @@ def _order_sketches(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Per document: id, 128-bit hash of its word sequence and its order sketches.
+    """Per document: id, 128-bit hash of its word sequence, number of shingles and order sketches.
 
     A text with fewer than seven words has no sketches: at similarity 0.8 it can
     only match an equal word sequence.
     """
     schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("h1", T.LongType()),
-                           T.StructField("h2", T.LongType()), T.StructField("sketches", T.ArrayType(T.LongType()))])
+                           T.StructField("h2", T.LongType()), T.StructField("size", T.LongType()),
+                           T.StructField("sketches", T.ArrayType(T.LongType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,10 +95,10 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                             if len(rich) else np.empty((0, SKETCHES), np.uint64))
                 lengths = np.where(sizes >= CHOSEN, SKETCHES, 0)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(sizes)), pa.array(whole[0]), pa.array(whole[1]),
+                    [batch.column(0).slice(first, len(sizes)), pa.array(whole[0]), pa.array(whole[1]), pa.array(sizes),
                      pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()),
                                               pa.array(sketches.view(np.int64).ravel()))],
-                    names=["id", "h1", "h2", "sketches"])
+                    names=["id", "h1", "h2", "size", "sketches"])
 
     return docs.select(id_col, text_col).mapInArrow(run, schema)
 
@@ -187,6 +188,47 @@ def _sketch_pairs() -> Column:
                      for i in range(SKETCHES) for step in (1, 2, 3)])
 
 
+def _still_open(members: DataFrame, component: DataFrame) -> DataFrame:
+    """Members of the buckets that hold texts of several components, each with its own."""
+    labelled = members.join(component.withColumnRenamed("node", "id"), "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
+    several = labelled.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+    return labelled.join(several, "bucket", "left_semi")
+
+
+def _pair(a: str, b: str) -> list[Column]:
+    return [F.greatest(a, b).alias("id"), F.least(a, b).alias("hub")]
+
+
+def _joined_further(members: DataFrame, component: DataFrame, tried: DataFrame, lists: DataFrame,
+                    threshold: float) -> DataFrame:
+    """``component`` after all links between members (bucket, id, size) of a bucket.
+
+    In each round some members of every open bucket are aligned with those of other
+    components and then leave it, since all their links are known. A bucket closes once
+    its remaining members are of one component, so a group of near copies closes early.
+    """
+    hubs_per_bucket = 2
+    while True:
+        members = saved(_still_open(members, component))
+        if members.isEmpty():
+            return component
+        order = Window.partitionBy("bucket").orderBy(F.xxhash64("id"), "id")
+        hubs = saved(members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= hubs_per_bucket)
+                     .select("bucket", F.col("id").alias("hub"), F.col("component").alias("hub_component"),
+                             F.col("size").alias("hub_size")))
+        alike = F.least("size", "hub_size") >= F.greatest("size", "hub_size") * threshold - 1e-6
+        pairs = saved(members.join(hubs, "bucket").where(alike & (F.col("component") != F.col("hub_component")))
+                      .select(*_pair("id", "hub")).distinct().join(tried, ["id", "hub"], "left_anti"))
+        links = _verified(pairs, lists, threshold).select(F.col("id").alias("a"), F.col("hub").alias("b"))
+        component = saved(connected_components(
+            links.unionByName(component.select(F.col("node").alias("a"), F.col("component").alias("b")))))
+        tried = tried.unionByName(pairs)
+        members = members.drop("component").join(
+            hubs.select("bucket", F.col("hub").alias("id")), ["bucket", "id"], "left_anti")
+        hubs_per_bucket *= 4
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            threshold: float = SIMILARITY) -> DataFrame:
     """One row per document: its id and ``class_id``, the smallest id of its class.
@@ -194,30 +236,29 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     Equal word sequences are one text from the start. Texts that share an order
     sketch meet in its bucket. Each bucket has a hub, the member that shares the
     most sketches with others, hence the most typical of its group, and all others
-    are aligned with it, so no group is ever expanded into all its pairs. Where a
-    member fails, the whole bucket is dealt again into finer buckets of two shared
-    sketches, each with a hub of its own: texts at the threshold share half of all
-    sketches, texts that only have a passage in common hardly ever two. Classes are
-    the connected components of the links.
+    are aligned with it, so a group of near copies is never expanded into all its
+    pairs. Where a bucket still holds several classes, its members are dealt again
+    into finer buckets of two shared sketches, and more and more of them serve as
+    hubs until no pair of different classes is left untried: texts at the threshold
+    share half of all sketches, texts that only have a passage in common hardly ever
+    two. Classes are the connected components of the links.
 
     NULL, empty and very short texts match only equal ones. A row without an id gets
     the class of an equal text, or NULL. Rows that repeat an id are one document.
     """
     prints = saved(fingerprints(docs, id_col, text_col))
-    texts = saved(prints.groupBy("h1", "h2").agg(F.min("id").alias("id"), F.first("sketches").alias("sketches")))
-    known = texts.where("id IS NOT NULL").select("id", "sketches")
+    texts = saved(prints.groupBy("h1", "h2").agg(F.min("id").alias("id"), F.first("size").alias("size"),
+                                                 F.first("sketches").alias("sketches")))
+    known = texts.where("id IS NOT NULL").select("id", "size", "sketches")
     members = _crowded(known.select("id", F.explode("sketches").alias("bucket")))
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     lists = saved(_shingle_lists(source.join(members.select("id").distinct(), "id", "left_semi")))
-    met = saved(_with_hubs(members))
-    links = saved(_verified(met.select("id", "hub").distinct(), lists, threshold))
-    failed = met.join(links, ["id", "hub"], "left_anti").select("bucket").distinct()
-    again = known.join(members.join(failed, "bucket", "left_semi").select("id").distinct(), "id", "left_semi")
-    finer = _with_hubs(_crowded(again.select("id", F.explode(_sketch_pairs()).alias("bucket"))))
-    untried = finer.select("id", "hub").distinct().join(met, ["id", "hub"], "left_anti")
-    links = links.unionByName(_verified(untried, lists, threshold))
-    classes = texts.select("h1", "h2", "id")
-    found = connected_components(links.select(F.col("id").alias("a"), F.col("hub").alias("b")))
-    classes = classes.join(found.withColumnRenamed("node", "id"), "id", "left")
+    met = saved(_with_hubs(members).select(*_pair("id", "hub")).distinct())
+    links = _verified(met, lists, threshold)
+    component = saved(connected_components(links.select(F.col("id").alias("a"), F.col("hub").alias("b"))))
+    again = known.join(_still_open(members, component).select("id").distinct(), "id", "left_semi")
+    finer = _crowded(again.select("id", "size", F.explode(_sketch_pairs()).alias("bucket"))).drop("n")
+    component = _joined_further(finer, component, met, lists, threshold)
+    classes = texts.select("h1", "h2", "id").join(component.withColumnRenamed("node", "id"), "id", "left")
     classes = classes.select("h1", "h2", F.coalesce("component", "id").alias("class_id"))
     return prints.join(classes, ["h1", "h2"]).select(F.col("id").alias(id_col), "class_id")
