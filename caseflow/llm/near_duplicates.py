@@ -21,6 +21,8 @@ SIMILARITY = 0.8
 SKETCHES = 16
 CHOSEN = 3
 _LAST = np.uint64(2**64 - 1)
+# One bit per slice of the shingles: texts at similarity s agree in (1 + s) / 2 of them.
+SIGNATURE_BITS = 128
 
 
 def _labelled_shingles(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,14 +73,31 @@ def _order_sketches(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return result
 
 
+def _signatures(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Two 64-bit numbers per text: one bit of the smallest shingle hash in each slice of the hashes."""
+    text = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint64), np.diff(bounds))
+    smallest = np.full((len(bounds) - 1) * SIGNATURE_BITS, _LAST)
+    slots = text * np.uint64(SIGNATURE_BITS) + shingles % np.uint64(SIGNATURE_BITS)
+    np.minimum.at(smallest, slots.astype(np.int64), mix(shingles))
+    return np.packbits((smallest & np.uint64(1)).astype(np.uint8)).view(np.int64).reshape(-1, 2)
+
+
+def _may_be_alike(threshold: float) -> Column:
+    """Whether two signatures agree as texts at the threshold do, with 3.5 standard deviations to spare."""
+    share = (1 + threshold) / 2
+    least = SIGNATURE_BITS * share - 3.5 * (SIGNATURE_BITS * share * (1 - share)) ** 0.5
+    differing = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"hub_{c}"))) for c in ("s1", "s2"))
+    return differing <= int(SIGNATURE_BITS - least)
+
+
 def fingerprints(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Per document: id, 128-bit hash of its word sequence, number of shingles and order sketches.
+    """Per document: id, 128-bit hash of its word sequence, signature and order sketches.
 
     A text with fewer than seven words has no sketches: at similarity 0.8 it can
     only match an equal word sequence.
     """
     schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("h1", T.LongType()),
-                           T.StructField("h2", T.LongType()), T.StructField("size", T.LongType()),
+                           T.StructField("h2", T.LongType()), T.StructField("s1", T.LongType()), T.StructField("s2", T.LongType()),
                            T.StructField("sketches", T.ArrayType(T.LongType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,10 +114,10 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                             if len(rich) else np.empty((0, SKETCHES), np.uint64))
                 lengths = np.where(sizes >= CHOSEN, SKETCHES, 0)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(sizes)), pa.array(whole[0]), pa.array(whole[1]), pa.array(sizes),
+                    [batch.column(0).slice(first, len(sizes)), pa.array(whole[0]), pa.array(whole[1]), *map(pa.array, _signatures(shingles, limits).T.copy()),
                      pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()),
                                               pa.array(sketches.view(np.int64).ravel()))],
-                    names=["id", "h1", "h2", "size", "sketches"])
+                    names=["id", "h1", "h2", "s1", "s2", "sketches"])
 
     return docs.select(id_col, text_col).mapInArrow(run, schema)
 
@@ -189,11 +208,13 @@ def _sketch_pairs() -> Column:
 
 
 def _still_open(members: DataFrame, component: DataFrame) -> DataFrame:
-    """Members of the buckets that hold texts of several components, each with its own."""
+    """Members of the buckets that hold texts of several components, each with its own
+    ``component`` and the number of members ``peers`` that the bucket has of it."""
     labelled = members.join(component.withColumnRenamed("node", "id"), "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
-    several = labelled.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-    return labelled.join(several, "bucket", "left_semi")
+    peers = labelled.groupBy("bucket", "component").agg(F.count("*").alias("peers"))
+    several = peers.groupBy("bucket").agg(F.count("*").alias("components")).where("components > 1").select("bucket")
+    return labelled.join(peers.join(several, "bucket", "left_semi"), ["bucket", "component"])
 
 
 def _pair(a: str, b: str) -> list[Column]:
@@ -202,29 +223,30 @@ def _pair(a: str, b: str) -> list[Column]:
 
 def _joined_further(members: DataFrame, component: DataFrame, tried: DataFrame, lists: DataFrame,
                     threshold: float) -> DataFrame:
-    """``component`` after all links between members (bucket, id, size) of a bucket.
+    """``component`` after all links between members (bucket, id, s1, s2) of a bucket.
 
     In each round some members of every open bucket are aligned with those of other
-    components and then leave it, since all their links are known. A bucket closes once
-    its remaining members are of one component, so a group of near copies closes early.
+    components and then leave it, since all their links are known. Members of the smallest
+    components go first, and a bucket closes once one component remains, so the members
+    of a large group of near copies need not serve. Pairs whose signatures differ too much
+    are left out before their texts are fetched.
     """
-    hubs_per_bucket = 2
+    hubs_per_bucket = 4
     while True:
         members = saved(_still_open(members, component))
         if members.isEmpty():
             return component
-        order = Window.partitionBy("bucket").orderBy(F.xxhash64("id"), "id")
+        order = Window.partitionBy("bucket").orderBy("peers", F.xxhash64("id"), "id")
         hubs = saved(members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= hubs_per_bucket)
                      .select("bucket", F.col("id").alias("hub"), F.col("component").alias("hub_component"),
-                             F.col("size").alias("hub_size")))
-        alike = F.least("size", "hub_size") >= F.greatest("size", "hub_size") * threshold - 1e-6
-        pairs = saved(members.join(hubs, "bucket").where(alike & (F.col("component") != F.col("hub_component")))
+                             F.col("s1").alias("hub_s1"), F.col("s2").alias("hub_s2")))
+        pairs = saved(members.join(hubs, "bucket").where(_may_be_alike(threshold) & (F.col("component") != F.col("hub_component")))
                       .select(*_pair("id", "hub")).distinct().join(tried, ["id", "hub"], "left_anti"))
         links = _verified(pairs, lists, threshold).select(F.col("id").alias("a"), F.col("hub").alias("b"))
         component = saved(connected_components(
             links.unionByName(component.select(F.col("node").alias("a"), F.col("component").alias("b")))))
         tried = tried.unionByName(pairs)
-        members = members.drop("component").join(
+        members = members.drop("component", "peers").join(
             hubs.select("bucket", F.col("hub").alias("id")), ["bucket", "id"], "left_anti")
         hubs_per_bucket *= 4
 
@@ -247,9 +269,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     the class of an equal text, or NULL. Rows that repeat an id are one document.
     """
     prints = saved(fingerprints(docs, id_col, text_col))
-    texts = saved(prints.groupBy("h1", "h2").agg(F.min("id").alias("id"), F.first("size").alias("size"),
-                                                 F.first("sketches").alias("sketches")))
-    known = texts.where("id IS NOT NULL").select("id", "size", "sketches")
+    texts = saved(prints.groupBy("h1", "h2").agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("s1", "s2", "sketches")]))
+    known = texts.where("id IS NOT NULL").select("id", "s1", "s2", "sketches")
     members = _crowded(known.select("id", F.explode("sketches").alias("bucket")))
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     lists = saved(_shingle_lists(source.join(members.select("id").distinct(), "id", "left_semi")))
@@ -257,7 +278,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     links = _verified(met, lists, threshold)
     component = saved(connected_components(links.select(F.col("id").alias("a"), F.col("hub").alias("b"))))
     again = known.join(_still_open(members, component).select("id").distinct(), "id", "left_semi")
-    finer = _crowded(again.select("id", "size", F.explode(_sketch_pairs()).alias("bucket"))).drop("n")
+    finer = _crowded(again.select("id", "s1", "s2", F.explode(_sketch_pairs()).alias("bucket"))).drop("n")
     component = _joined_further(finer, component, met, lists, threshold)
     classes = texts.select("h1", "h2", "id").join(component.withColumnRenamed("node", "id"), "id", "left")
     classes = classes.select("h1", "h2", F.coalesce("component", "id").alias("class_id"))
