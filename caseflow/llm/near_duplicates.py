@@ -21,7 +21,7 @@ SIMILARITY = 0.8
 SKETCHES = 16
 CHOSEN = 3
 _LAST = np.uint64(2**64 - 1)
-# One bit per slice of the shingles: texts at similarity s agree in (1 + s) / 2 of them.
+# One bit for each of 128 hashes: texts at similarity s agree in (1 + s) / 2 of them.
 SIGNATURE_BITS = 128
 
 
@@ -74,12 +74,18 @@ def _order_sketches(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _signatures(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Two 64-bit numbers per text: one bit of the smallest shingle hash in each slice of the hashes."""
-    text = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint64), np.diff(bounds))
-    smallest = np.full((len(bounds) - 1) * SIGNATURE_BITS, _LAST)
-    slots = text * np.uint64(SIGNATURE_BITS) + shingles % np.uint64(SIGNATURE_BITS)
-    np.minimum.at(smallest, slots.astype(np.int64), mix(shingles))
-    return np.packbits((smallest & np.uint64(1)).astype(np.uint8)).view(np.int64).reshape(-1, 2)
+    """Two 64-bit numbers per text, one bit of the smallest shingle hash under each of 128 hashes."""
+    filled = np.flatnonzero(np.diff(bounds))
+    bits = np.zeros((len(bounds) - 1, SIGNATURE_BITS), np.uint8)
+    if len(filled):
+        short = (shingles >> np.uint64(32)).astype(np.uint32)
+        salts = mix(np.arange(1, SIGNATURE_BITS + 1, dtype=np.uint64)).astype(np.uint32)
+        for i, salt in enumerate(salts):
+            ranks = (short ^ salt) * (salt | np.uint32(1))
+            ranks ^= ranks >> np.uint32(15)
+            ranks *= np.uint32(0x2C1B3C6D)
+            bits[filled, i] = np.minimum.reduceat(ranks, bounds[filled]) & np.uint32(1)
+    return np.packbits(bits, axis=1).view(np.int64)
 
 
 def _may_be_alike(threshold: float) -> Column:

@@ -128,6 +128,28 @@ def test_large_group_of_near_copies_is_one_class(spark):
     assert sizes[0] == 150 and len(sizes) == 51
 
 
+def test_groups_around_the_threshold_lose_no_link(spark):
+    rng, texts = random.Random(13), []
+    for group in range(12):
+        base = _prose(300, 500 + group).split()
+        for i in range(25):
+            words = list(base)
+            for place in rng.sample(range(300), rng.randint(0, 7)):
+                words[place] = f"edit{i}x{place}"
+            texts.append(" ".join(words))
+    shingles = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    expected = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            shared = len(shingles[i] & shingles[j])
+            if shared >= 0.8 * (len(shingles[i]) + len(shingles[j]) - shared) and expected[i] != expected[j]:
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if e == high else e for e in expected]
+    assert len(set(expected)) > 12
+    got = dict(near_duplicates.near_duplicate_classes(_docs(spark, texts)).collect())
+    assert got == dict(enumerate(expected))
+
+
 def test_components(spark):
     rng = random.Random(1)
     edges = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)] + [(i, i + 1) for i in range(300, 340)]
