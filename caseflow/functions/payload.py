@@ -25,6 +25,7 @@ REASON_SCHEMA = "schema"
 
 # Variant schema names of JSON values allowed for ``text`` and ``place``.
 _TEXT_TYPES = r"^(STRING|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(.*\)|VOID)$"
+_TEXT_NUMBER = r'"text"\s*:\s*(-?[0-9][0-9.eE+-]*)'
 # Only the start of an object's type is tested: its field names can hold anything.
 _PLACE_TYPES = r"^(OBJECT<|VOID$)"
 
@@ -69,10 +70,21 @@ def payload_reason(payload: Column | str, parsed: Column | str, text_type: Colum
     )
 
 
-def post_fields(parsed: Column | str) -> dict[str, Column]:
+def _as_written(payload: Column, number: Column) -> Column:
+    """The text of a numeric ``text`` field as it stands in the payload, such as 1e3 or 1.50.
+
+    Parsing normalises numbers, so the field is looked up in the payload by its value.
+    """
+    written = F.regexp_extract_all(payload, F.lit(_TEXT_NUMBER), F.lit(1))
+    value = number.try_cast("double")
+    return F.coalesce(F.get(F.filter(written, lambda n: n.try_cast("double") == value), F.lit(0)), number)
+
+
+def post_fields(payload: Column | str, parsed: Column | str, text_type: Column | str) -> dict[str, Column]:
     """``text`` (a number becomes its JSON text: 5 gives '5') and ``country_code`` of a parsed post."""
     v = _col(parsed)
+    text = F.variant_get(v, "$.text", "string")
     return {
-        "text": F.variant_get(v, "$.text", "string"),
+        "text": F.when(_col(text_type).isin("STRING", "VOID"), text).otherwise(_as_written(_col(payload), text)),
         "country_code": F.variant_get(v, "$.place.country_code", "string"),
     }

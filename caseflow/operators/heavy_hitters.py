@@ -1,66 +1,33 @@
 """Approximate most frequent words per day with bounded memory.
 
-Each task keeps a Misra-Gries summary of at most ``capacity`` counters per
-day: whenever a day holds more, the (capacity+1)-th largest count is taken
-off every counter and counters at or below 0 are dropped. Each such cut
-removes at least (capacity+1) times its size from the task's total, so a
-word's kept count is low by at most N_task / (capacity+1). Summaries of
-different tasks are merged by adding counts per (day, word), which keeps the
-error below N / (capacity+1) for a day of N word occurrences (mergeable
-summaries, Agarwal et al., PODS 2012).
+Spark's ``approx_top_k`` keeps one frequent-items sketch per day and task and merges
+them, so at most a fixed number of counters per day and task is shuffled, however large
+the input. A sketch that tracks M items is off by at most 3.5 / M of the day's words.
 
-With ``capacity >= 1/e`` every estimate is within e*N below the true count,
-so the k words with the highest estimates include every word whose count
-exceeds the k-th largest count by more than 2*e*N, and contain no word below
-it by more than 2*e*N. Shuffled data is at most ``capacity`` rows per day per
-task, however large the input.
+With every estimate within e*N of the true count, the k words with the highest
+estimates include every word whose count exceeds the k-th largest count by more than
+2*e*N, and contain no word below it by more than 2*e*N.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.dates import day_label
 from caseflow.operators.posts import words_by_day
 
-SUMMARY_SCHEMA = "d INT, word STRING, count BIGINT"
 
-
-def _summarize(capacity: int):
-    def run(batches):
-        import pandas as pd
-
-        summary: dict[int, pd.Series] = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            counts = pdf.groupby(["d", "word"], sort=False).size()
-            for day, part in counts.groupby(level=0, sort=False):
-                part = part.droplevel(0)
-                kept = summary.get(day)
-                merged = part if kept is None else kept.add(part, fill_value=0)
-                if len(merged) > capacity:
-                    cut = merged.nlargest(capacity + 1).iloc[-1]
-                    merged = merged - cut
-                    merged = merged[merged > 0]
-                summary[day] = merged
-        for day, part in summary.items():
-            yield pd.DataFrame({"d": day, "word": part.index.astype(object),
-                                "count": part.to_numpy().astype("int64")})
-    return run
+def estimated_top(occurrences: DataFrame, k: int, error: float) -> DataFrame:
+    """(day_date, word) occurrences to up to k words per day with ``count_estimate``."""
+    tracked = max(k, math.ceil(3.5 / error))
+    top = occurrences.groupBy("day_date").agg(F.expr(f"approx_top_k(word, {k}, {tracked})").alias("top"))
+    return top.select("day_date", F.inline("top").alias("word", "count_estimate"))
 
 
 def approx_top_words(posts: DataFrame, k: int = 20, error: float = 0.001) -> DataFrame:
     """Per UTC day, up to k words with estimated counts, within ``error`` times the day's words."""
-    capacity = math.ceil(1.0 / error)
-    occurrences = words_by_day(posts).select(F.unix_date("day_date").alias("d"), "word")
-    summaries = occurrences.mapInPandas(_summarize(capacity), SUMMARY_SCHEMA)
-    estimates = summaries.groupBy("d", "word").agg(F.sum("count").alias("count_estimate"))
-    order = Window.partitionBy("d").orderBy(F.col("count_estimate").desc(), F.col("word").asc())
-    return (estimates.withColumn("rank", F.row_number().over(order))
-            .where(F.col("rank") <= k)
-            .select(day_label(F.date_from_unix_date("d")).alias("day"), "word",
-                    F.col("count_estimate").cast("bigint").alias("count_estimate")))
+    return estimated_top(words_by_day(posts), k, error).select(
+        day_label("day_date").alias("day"), "word", "count_estimate")

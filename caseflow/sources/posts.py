@@ -29,7 +29,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         "msg_partition", "msg_offset", "ts", "msg_key", "payload",
         parsed_payload("payload").alias("_parsed"))
     typed = parsed.select("*", *[c.alias(n) for n, c in payload_types("_parsed").items()])
-    fields = post_fields("_parsed")
+    fields = post_fields("payload", "_parsed", "text_type")
     classified = typed.select(
         "msg_partition", "msg_offset", "ts", "msg_key", "payload",
         fields["text"].alias("_text"), fields["country_code"].alias("_code"),

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 import pandas as pd
 import pytest
 
@@ -34,30 +32,24 @@ def test_approx_top_words_within_bounds(spark, folder):
         assert must <= set(listed.word)
 
 
-def test_summaries_stay_exact_when_small(spark):
+def _estimates(spark, words, k, error):
+    occurrences = spark.createDataFrame([(1, w) for w in words], "day_date int, word string").repartition(4)
+    return {r.word: r.count_estimate for r in heavy_hitters.estimated_top(occurrences, k, error).collect()}
+
+
+def test_estimates_are_exact_when_small(spark):
     # Made-up words: fewer distinct words than counters, so nothing is cut.
-    rows = [(18_000, w) for w in ["a"] * 5 + ["b"] * 3 + ["c"]]
-    df = spark.createDataFrame(rows, "d int, word string").repartition(3)
-    out = df.mapInPandas(heavy_hitters._summarize(10), heavy_hitters.SUMMARY_SCHEMA)
-    got = out.groupBy("word").sum("count").toPandas().set_index("word")["sum(count)"].to_dict()
-    assert got == {"a": 5, "b": 3, "c": 1}
-
-
-def test_summary_error_bound_under_pressure(spark):
-    # Made-up stream: many rare words around a few frequent ones, capacity far below the vocabulary.
-    words = []
-    for i in range(4000):
-        words.append("hot" if i % 3 == 0 else ("warm" if i % 7 == 0 else f"rare{i}"))
-    df = spark.createDataFrame([(1, w) for w in words], "d int, word string").repartition(4)
-    capacity = 50
-    out = df.mapInPandas(heavy_hitters._summarize(capacity), heavy_hitters.SUMMARY_SCHEMA)
-    est = defaultdict(int)
-    for r in out.collect():
-        est[r.word] += r["count"]
+    assert _estimates(spark, ["a"] * 5 + ["b"] * 3 + ["c"], 10, 0.1) == {"a": 5, "b": 3, "c": 1}
+
+
+def test_error_bound_under_pressure(spark):
+    # Made-up stream: many rare words around a few frequent ones, far more words than counters.
+    words = ["hot" if i % 3 == 0 else "warm" if i % 7 == 0 else f"rare{i}" for i in range(4000)]
     exact = pd.Series(words).value_counts().to_dict()
-    bound = len(words) / (capacity + 1)
-    for word, count in exact.items():
-        assert 0 <= count - est.get(word, 0) <= bound
+    got = _estimates(spark, words, 20, 0.02)
+    assert {"hot", "warm"} <= set(got)
+    for word, estimate in got.items():
+        assert abs(estimate - exact[word]) <= 0.02 * len(words)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)

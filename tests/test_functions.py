@@ -101,6 +101,8 @@ PAYLOADS = [
     ('{"text":true}', "schema", None, None),
     ('{"text":["a"]}', "schema", None, None),
     ('{"text":{"b":1}}', "schema", None, None),
+    ('{"text": 1e3}', None, "1e3", None),
+    ('{"user":{"text":2.5}, "text":1.50}', None, "1.50", None),
     ('{"text":', "malformed", None, None),
     ('{text:"a"}', "malformed", None, None),
     ('{"text":"a"} x', "malformed", None, None),
