@@ -69,8 +69,16 @@ def posts(spark: SparkSession, data_dir: str, where: Column | None = None,
 
 
 def post_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed posts, one per distinct message with a valid payload."""
-    return posts(spark, data_dir)
+    """Typed posts, one per distinct message with a valid payload.
+
+    One pass over the messages stores both kinds in a fresh folder under the checkpoint
+    root: posts in ``kind=post``, and invalid payloads with their reason in ``kind=quarantined``.
+    """
+    folder = work_folder(spark, "posts")
+    kind = F.when(F.col("reason").isNull(), "post").otherwise("quarantined")
+    messages = classified_messages(spark, data_dir).withColumn("kind", kind)
+    messages.write.partitionBy("kind").parquet(folder)
+    return src.valid_posts(spark.read.schema(messages.schema).parquet(folder).where(F.col("kind") == "post"))
 
 
 def post_quarantine(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

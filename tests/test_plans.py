@@ -58,7 +58,7 @@ def test_minute_counts_do_not_read_or_shuffle_post_keys(spark):
     posts.rising_words, posts.daily_vocabulary_size, posts.minute_post_counts_batch,
     posts.daily_top_words, posts.daily_post_totals, posts.daily_country_post_counts,
     posts.minute_global_counts, posts.minute_country_counts, posts.located_posts,
-    posts.post_tokens, posts.word_frequency, posts.post_ingest, posts.approx_top_words,
+    posts.post_tokens, posts.word_frequency, posts.classified_messages, posts.approx_top_words,
     posts.minute_volume_quantiles, counts.count_log_reconciliation,
 ])
 def test_post_queries_scan_and_parse_once(spark, query):
@@ -73,7 +73,7 @@ def test_top_words_limit_rows_before_the_shuffle(spark):
 
 
 @pytest.mark.parametrize("query", [
-    posts.post_ingest, posts.daily_top_words, posts.rising_words, posts.minute_post_counts_batch,
+    posts.post_ingest, posts.classified_messages, posts.daily_top_words, posts.rising_words, posts.minute_post_counts_batch,
     posts.daily_vocabulary_size, posts.approx_daily_vocabulary, posts.late_post_audit,
     counts.merge_partial_counts, cases.country_case_series, cases.snapshot_quality_audit,
     report.daily_country_report, report.posts_cases_correlation, report.report_weekly_trend,
