@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from caseflow.llm.frames import reused
 from caseflow.llm.text_arrays import text_slices
 from caseflow.llm.tokens import encoder
+from caseflow.session import work_folder
 
 END_OF_TEXT = 2
 _ROWS_PER_GROUP = 50_000
@@ -25,14 +25,15 @@ def token_pieces(docs: DataFrame, ranks_path: str, capacity: int = 1024, id_col:
                  text_col: str = "text") -> DataFrame:
     """Tokenise every text, end it with :data:`END_OF_TEXT` and cut what is too long.
 
-    One row per piece: id, ``piece``, ``start``, ``length`` and ``ids_crc32`` (of the
-    ids as little-endian 32-bit numbers). Only texts over ``capacity`` tokens are
+    One row per piece: id, ``piece``, ``start``, ``length``, ``ids_crc32`` (of the ids
+    as little-endian 32-bit numbers) and the token ``ids`` themselves. Only texts over ``capacity`` tokens are
     cut; all their pieces are full but, where it must be, the first. A NULL text is
     empty and gives one piece that holds the end mark alone.
     """
     id_type = docs.schema[id_col].dataType
     schema = T.StructType([T.StructField(id_col, id_type), T.StructField("piece", T.IntegerType()),
-                           *[T.StructField(name, T.LongType()) for name in ("start", "length", "ids_crc32")]])
+                           *[T.StructField(name, T.LongType()) for name in ("start", "length", "ids_crc32")],
+                           T.StructField("ids", T.ArrayType(T.IntegerType()))])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(ranks_path).encode
@@ -50,10 +51,12 @@ def token_pieces(docs: DataFrame, ranks_path: str, capacity: int = 1024, id_col:
                 length = np.where(piece == 0, short[rows], capacity)
                 at = bounds[rows] + start
                 sums = [zlib.crc32(ids[a:b]) for a, b in zip(at.tolist(), (at + length).tolist(), strict=True)]
+                # The pieces follow each other without a gap, so their starts cut the ids into lists.
+                lists = pa.ListArray.from_arrays(pa.array(np.append(at, len(ids)), pa.int32()), pa.array(ids.view("<i4")))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(first + rows)), pa.array(piece, pa.int32()), pa.array(start),
-                     pa.array(length), pa.array(sums, pa.int64())],
-                    names=[id_col, "piece", "start", "length", "ids_crc32"])
+                     pa.array(length), pa.array(sums, pa.int64()), lists],
+                    names=[id_col, "piece", "start", "length", "ids_crc32", "ids"])
 
     return docs.select(id_col, text_col).mapInArrow(cut, schema)
 
@@ -106,16 +109,22 @@ def plan_best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
 
 def pack(docs: DataFrame, ranks_path: str, capacity: int = 1024, id_col: str = "doc_id",
          text_col: str = "text") -> DataFrame:
-    """The pieces of all documents with their ``sequence_id`` and ``offset``.
+    """The pieces of all documents, token ids included, with their ``sequence_id`` and ``offset``.
 
     Only the histogram of lengths, at most ``capacity`` rows, reaches the driver,
     where :func:`plan_best_fit` plans slots. Pieces are then numbered within their
     length, by group and place in the group so that a common length is spread over
     many tasks, and take the slot with that number. Equal rows are interchangeable:
     each still gets a slot of its own. An empty table gives an empty result.
+
+    The pieces are stored once, with a row number. Planning and ranking read only
+    their narrow columns; the token ids join their slots by row number at the end.
     """
     spark = docs.sparkSession
-    pieces = reused(token_pieces(docs, ranks_path, capacity, id_col, text_col))
+    folder = f"{work_folder(spark, 'packing')}/pieces"
+    token_pieces(docs, ranks_path, capacity, id_col, text_col).withColumn(
+        "row", F.monotonically_increasing_id()).write.parquet(folder)
+    pieces = spark.read.parquet(folder)
     histogram = {row.length: row.n for row in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     groups = max(1, sum(histogram.values()) // _ROWS_PER_GROUP)
     slots = spark.createDataFrame(plan_best_fit(histogram, capacity),
@@ -128,7 +137,9 @@ def pack(docs: DataFrame, ranks_path: str, capacity: int = 1024, id_col: str = "
     ranked = (grouped.withColumn("place", F.row_number().over(in_group) - 1).join(before, ["length", "group"])
               .withColumn("rank", F.col("before") + F.col("place")))
     # The slots depend on the number of lengths alone: a few runs for each.
-    return (ranked.join(F.broadcast(slots), (ranked.length == slots.length) & (F.col("rank") >= F.col("first"))
-                        & (F.col("rank") < F.col("last")))
-            .select(id_col, "piece", "start", ranked.length, "ids_crc32",
-                    (F.col("sequence") + F.col("rank") - F.col("first")).alias("sequence_id"), "offset"))
+    placed = (ranked.join(F.broadcast(slots), (ranked.length == slots.length) & (F.col("rank") >= F.col("first"))
+                          & (F.col("rank") < F.col("last")))
+              .select("row", (F.col("sequence") + F.col("rank") - F.col("first")).alias("sequence_id"), "offset"))
+    # Hashing the narrow side spares a sort of the token ids.
+    return pieces.join(placed.hint("shuffle_hash"), "row").select(
+        id_col, "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")

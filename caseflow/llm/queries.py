@@ -45,8 +45,8 @@ def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as token pieces, packed into sequences of 1024 tokens."""
-    return pack(table(spark, data_dir, "documents"), ranks_file(), capacity=1024)
+    """All documents as token pieces, packed into sequences of 1024 tokens; a digest stands for the token ids."""
+    return pack(table(spark, data_dir, "documents"), ranks_file(), capacity=1024).drop("ids")
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -226,6 +226,20 @@ def test_packing(spark):
     assert packing.pack(_docs(spark, texts).limit(0), _ranks()).count() == 0
 
 
+def test_packed_pieces_hold_the_token_ids_of_every_copy(spark):
+    texts = [None, "", _prose(10, 1), _prose(300, 2)]
+    docs = _docs(spark, texts)
+    rows = packing.pack(docs.unionByName(docs), _ranks(), capacity=64).collect()
+    assert len({(r.sequence_id, r.offset) for r in rows}) == len(rows)
+    assert all(len(r.ids) == r.length for r in rows)
+    encode = Encoder(_ranks()).encode
+    for i, text in enumerate(texts):
+        data = np.frombuffer((text or "").encode(), np.uint8)
+        want = [*encode(data, np.array([0, len(data)]))[0].tolist(), packing.END_OF_TEXT]
+        own = sorted((r.start, r.ids) for r in rows if r.doc_id == i)
+        assert own[::2] == own[1::2] and [t for _, ids in own[::2] for t in ids] == want
+
+
 def test_best_fit_plan_gives_every_piece_one_slot():
     counts = {700: 5, 400: 9, 300: 7, 100: 40, 1: 3}
     slots, filled = Counter(), defaultdict(list)
