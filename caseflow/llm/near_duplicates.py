@@ -89,9 +89,9 @@ def _signatures(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _may_be_alike(threshold: float) -> Column:
-    """Whether two signatures agree as texts at the threshold do, with 3.5 standard deviations to spare."""
+    """Whether two signatures agree as texts at the threshold do, with 5 standard deviations to spare."""
     share = (1 + threshold) / 2
-    least = SIGNATURE_BITS * share - 3.5 * (SIGNATURE_BITS * share * (1 - share)) ** 0.5
+    least = SIGNATURE_BITS * share - 5 * (SIGNATURE_BITS * share * (1 - share)) ** 0.5
     differing = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"hub_{c}"))) for c in ("s1", "s2"))
     return differing <= int(SIGNATURE_BITS - least)
 
@@ -208,9 +208,9 @@ def _with_hubs(members: DataFrame) -> DataFrame:
 
 
 def _sketch_pairs() -> Column:
-    """Hashes of each sketch with each of the next three."""
-    return F.array(*[F.xxhash64(F.get("sketches", F.lit(i)), F.get("sketches", F.lit((i + step) % SKETCHES)), F.lit(i))
-                     for i in range(SKETCHES) for step in (1, 2, 3)])
+    """Hashes of each sketch with each later one."""
+    return F.flatten(F.transform("sketches", lambda a, i: F.transform(
+        F.slice("sketches", i + 2, F.lit(SKETCHES)), lambda b: F.xxhash64(a, b))))
 
 
 def _still_open(members: DataFrame, component: DataFrame) -> DataFrame:
@@ -266,10 +266,15 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     most sketches with others, hence the most typical of its group, and all others
     are aligned with it, so a group of near copies is never expanded into all its
     pairs. Where a bucket still holds several classes, its members are dealt again
-    into finer buckets of two shared sketches, and more and more of them serve as
-    hubs until no pair of different classes is left untried: texts at the threshold
-    share half of all sketches, texts that only have a passage in common hardly ever
-    two. Classes are the connected components of the links.
+    into finer buckets, one for every two sketches, and more and more of them serve
+    as hubs until no pair that shares a finer bucket lies in different classes
+    untried. Texts that only have a passage in common hardly ever share two sketches.
+    Classes are the connected components of the links.
+
+    Some pairs exactly at the threshold stay untried because they share fewer than two
+    of the sketches: for independent sketches 0.02% of pairs of long texts, 0.06% where
+    8 of 10 shingles are shared and 0.33% at 4 of 5. Signatures rule out another 0.001%.
+    Such a pair splits a class only where no other link joins it.
 
     NULL, empty and very short texts match only equal ones. A row without an id gets
     the class of an equal text, or NULL. Rows that repeat an id are one document.
@@ -284,7 +289,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     links = _verified(met, lists, threshold)
     component = saved(connected_components(links.select(F.col("id").alias("a"), F.col("hub").alias("b"))))
     again = known.join(_still_open(members, component).select("id").distinct(), "id", "left_semi")
-    finer = _crowded(again.select("id", "s1", "s2", F.explode(_sketch_pairs()).alias("bucket"))).drop("n")
+    finer = _crowded(again.select("id", F.explode(_sketch_pairs()).alias("bucket"))).drop("n").join(
+        again.select("id", "s1", "s2"), "id")
     component = _joined_further(finer, component, met, lists, threshold)
     classes = texts.select("h1", "h2", "id").join(component.withColumnRenamed("node", "id"), "id", "left")
     classes = classes.select("h1", "h2", F.coalesce("component", "id").alias("class_id"))

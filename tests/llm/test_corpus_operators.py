@@ -150,6 +150,15 @@ def test_groups_around_the_threshold_lose_no_link(spark):
     assert got == dict(enumerate(expected))
 
 
+def test_texts_that_share_any_two_sketches_meet_again(spark):
+    n = near_duplicates.SKETCHES
+    texts = [list(range(n))] + [[k if k in (i, j) else -n * i - j - 100 * k - 1000 for k in range(n)]
+                                for i in range(n) for j in range(i)]
+    first, *others = (set(r[0]) for r in spark.createDataFrame(
+        [(t,) for t in texts], "sketches array<long>").select(near_duplicates._sketch_pairs()).collect())
+    assert len(first) == len(others) == n * (n - 1) // 2 and all(len(first & other) == 1 for other in others)
+
+
 def test_components(spark):
     rng = random.Random(1)
     edges = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)] + [(i, i + 1) for i in range(300, 340)]
