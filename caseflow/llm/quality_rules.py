@@ -33,7 +33,7 @@ class Rule:
 
 # Ratios are 0 for a text without words, which the word count rejects in any case.
 RULES = (
-    Rule("n_words", low=20, high=1_000_000),
+    Rule("n_words", low=20),
     Rule("repeat_word_ratio", high=0.3),
     Rule("mean_word_chars", low=2, high=20),
     Rule("symbol_ratio", high=0.05),

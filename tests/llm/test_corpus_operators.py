@@ -56,6 +56,13 @@ def test_quality_measures(spark):
     assert got[0].failed_rules == ["n_words", "mean_word_chars", "stop_word_ratio"]
 
 
+def test_very_long_clean_text_is_kept(spark):
+    numbers = np.random.default_rng(5).integers(0, 10**6, 1_000_001)
+    text = " ".join(f"the {n}" if i % 10 == 0 else str(n) for i, n in enumerate(numbers.tolist()))
+    row = quality_rules.judge(_docs(spark, [text])).select("n_words", "failed_rules").first()
+    assert row.n_words > 1_000_000 and row.failed_rules == []
+
+
 def test_labeller_trust_is_recovered_from_votes_alone():
     rng = np.random.default_rng(1)
     good = rng.random(20_000) < 0.7
