@@ -33,9 +33,17 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate class, the one with the smallest id."""
-    first = near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """One document of each near-duplicate class, the one with the smallest id.
+
+    Ids can be missing or repeated, so a hash of id and text tells documents apart.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    ids = keyed.select("row_key", "doc_id").distinct()
+    classes = near_duplicate_classes(keyed, id_col="row_key").distinct()
+    first = classes.join(ids, "row_key").groupBy("class_id").agg(
+        F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key")).alias("first")).select("first.row_key")
+    # Equal rows have one key and lie together after the join.
+    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import corpus_pipeline
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -166,6 +167,15 @@ def test_texts_that_share_any_two_sketches_meet_again(spark):
     assert len(first) == len(others) == n * (n - 1) // 2 and all(len(first & other) == 1 for other in others)
 
 
+def test_pipeline_keeps_one_document_of_each_class_whatever_its_id(spark):
+    a, b, c, d = (_prose(60, 900 + i) for i in range(4))
+    rows = [(1, a), (1, a), (2, a + " more"), (None, b), (None, b + " more"), (None, c), (5, c), (6, d), (6, b[::-1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()]
+    assert len(kept) == 5 and {(1, a), (5, c), (6, d), (6, b[::-1])} < set(kept)
+    assert {(None, b), (None, b + " more")} & set(kept)
+
+
 def test_components(spark):
     rng = random.Random(1)
     edges = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)] + [(i, i + 1) for i in range(300, 340)]
