@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +17,10 @@ _QUERY_ROWS = 512
 _FIRST_LOOK = 256
 
 
-def top_scores(queries: np.ndarray, postings: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def top_scores(queries: np.ndarray, postings: np.ndarray, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each query, rows of one shard that hold its k best scores, and the scores.
 
+    ``wanted`` has the k of each query.
     A term is a vector component; ``postings[term]`` lists its value in every row.
     The k-th best score of a first look is the score to beat. Terms whose bounds sum
     to less than that are non-essential: no row gets in by them alone. Essential
@@ -28,7 +29,7 @@ def top_scores(queries: np.ndarray, postings: np.ndarray, k: int) -> Iterator[tu
     """
     highest, lowest = postings.max(axis=1), postings.min(axis=1)
     first_look = queries @ postings[:, :_FIRST_LOOK]
-    for query, scores in zip(queries, first_look, strict=True):
+    for query, scores, k in zip(queries, first_look, wanted.tolist(), strict=True):
         mark = np.partition(scores, -k)[-k] if len(scores) >= k else -np.inf
         bounds = np.maximum(query * highest, query * lowest)
         order = np.argsort(bounds)
@@ -66,8 +67,10 @@ def _search(k: int):
                 # Sums of products below 2**24 are exact in single precision, below 2**53 in double.
                 reach = float(np.abs(left).max(initial=0)) * float(np.abs(right).max(initial=0)) * width
                 kind = np.float32 if reach < 2**24 else np.float64 if reach < 2**53 else np.int64
-                # One more than k, as a query may find itself.
-                found = list(top_scores(left.astype(kind), np.ascontiguousarray(right.T.astype(kind)), k + 1))
+                # Rows with the query's own id are removed later and must not take a place.
+                in_order = np.sort(ids)
+                own = np.searchsorted(in_order, query_ids, "right") - np.searchsorted(in_order, query_ids)
+                found = list(top_scores(left.astype(kind), np.ascontiguousarray(right.T.astype(kind)), k + own))
                 counts = [len(rows) for rows, _ in found]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.repeat(query_ids, counts)),
@@ -91,7 +94,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64,
     Components become floor(``scale`` * x). Returns query_id, rank (from 1), vec_id and
     score; ties go to the smaller id. Vectors that are NULL or hold a NULL or
     non-finite component, and rows without an id, take no part; missing components
-    of shorter vectors are 0. A query never meets rows with its own id.
+    of shorter vectors are 0. A query never meets rows with its own id,
+    and equal query rows ask once.
 
     Rows are dealt by hash into shards and queries into blocks, each of a bounded
     size; every block visits every shard once, and the shards' best are merged.
@@ -102,11 +106,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64,
     total, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
     n_shards, n_blocks = -(-total // _SHARD_ROWS) or 1, -(-asking // _QUERY_ROWS) or 1
 
-    def dealt(frame: DataFrame, parts: int, name: str) -> DataFrame:
+    def dealt(frame: DataFrame, parts: int, name: str, collect: Callable[[Column], Column] = F.collect_list) -> DataFrame:
         return frame.groupBy(F.pmod(F.xxhash64("id", "vector"), F.lit(parts)).alias(f"{name}_no")).agg(
-            F.collect_list(F.struct("id", "vector")).alias(name))
+            collect(F.struct("id", "vector")).alias(name))
 
-    blocks = dealt(rows.where("asks"), n_blocks, "asked").withColumn(
+    blocks = dealt(rows.where("asks"), n_blocks, "asked", F.collect_set).withColumn(
         "shard_no", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_shards - 1).cast("long"))))
     tiles = blocks.join(dealt(rows, n_shards, "shard"), "shard_no").select("asked", "shard")
     found = tiles.mapInArrow(_search(k), "query_id long, vec_id long, score long").where("query_id != vec_id")

@@ -327,3 +327,13 @@ def test_vector_search(spark):
         sorted(((-int(usable[q] @ v), i) for i, v in usable.items() if i != q))[:5], 1)]
     assert sorted((r.query_id, r["rank"], r.vec_id, -r.score) for r in got) == sorted(want)
     assert vector_search.nearest(frame.limit(0), F.lit(True)).count() == 0
+
+
+def test_repeated_vectors_do_not_displace_neighbours(spark):
+    rng = np.random.default_rng(21)
+    vectors = [(i, rng.normal(size=6).tolist()) for i in range(300)]
+    vectors[0] = (0, [9.0 * x for x in vectors[0][1]])
+    once = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    often = spark.createDataFrame(vectors + 8 * vectors[:1], once.schema)
+    want, got = (sorted(vector_search.nearest(f, F.col("vec_id") == 0, k=5).collect()) for f in (once, often))
+    assert len(want) == 5 and got == want
