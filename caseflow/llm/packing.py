@@ -21,7 +21,7 @@ END_OF_TEXT = 2
 _ROWS_PER_GROUP = 50_000
 
 
-def token_pieces(docs: DataFrame, ranks_path: str, capacity: int = 1024, id_col: str = "doc_id",
+def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """Tokenise every text, end it with :data:`END_OF_TEXT` and cut what is too long.
 
@@ -36,7 +36,7 @@ def token_pieces(docs: DataFrame, ranks_path: str, capacity: int = 1024, id_col:
                            T.StructField("ids", T.ArrayType(T.IntegerType()))])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks_path).encode
+        encode = encoder(tokenizer_path).encode
         for batch in batches:
             for first, data, offsets in text_slices(batch.column(1)):
                 ids, bounds = encode(data, offsets)
@@ -107,7 +107,7 @@ def plan_best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
     return runs
 
 
-def pack(docs: DataFrame, ranks_path: str, capacity: int = 1024, id_col: str = "doc_id",
+def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, id_col: str = "doc_id",
          text_col: str = "text") -> DataFrame:
     """The pieces of all documents, token ids included, with their ``sequence_id`` and ``offset``.
 
@@ -122,7 +122,7 @@ def pack(docs: DataFrame, ranks_path: str, capacity: int = 1024, id_col: str = "
     """
     spark = docs.sparkSession
     folder = f"{work_folder(spark, 'packing')}/pieces"
-    token_pieces(docs, ranks_path, capacity, id_col, text_col).withColumn(
+    token_pieces(docs, tokenizer_path, capacity, id_col, text_col).withColumn(
         "row", F.monotonically_increasing_id()).write.parquet(folder)
     pieces = spark.read.parquet(folder)
     histogram = {row.length: row.n for row in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseflow.llm.fill_in_middle import fill_in_middle, restored
 from caseflow.llm.frames import table
 from caseflow.llm.line_dedup import drop_shared_lines
 from caseflow.llm.mixing import plan_mix
@@ -21,13 +22,15 @@ from caseflow.llm.personal_data import BASE_KINDS, find_personal_data
 from caseflow.llm.quality_classifier import quality_scores
 from caseflow.llm.quality_rules import judge
 from caseflow.llm.substring_dedup import remove_repeated_strings
+from caseflow.llm.token_files import read_token_files, write_token_files
 from caseflow.llm.toxicity import fit_on_sample, score
 from caseflow.llm.vector_search import nearest
+from caseflow.session import work_folder
 
 
-def ranks_file(folder: str | None = None) -> str:
-    """The byte-level BPE ranks in a tokenizer folder (default: ``TOKENIZER_DIR``)."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def tokenizer_file(name: str = "byte_bpe_50k", folder: str | None = None) -> str:
+    """A tokenizer's JSON file in a folder of tokenizers (default: ``TOKENIZER_DIR``)."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], f"{name}.json")
 
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +49,7 @@ def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token pieces, packed into sequences of 1024 tokens; a digest stands for the token ids."""
-    return pack(table(spark, data_dir, "documents"), ranks_file(), capacity=1024).drop("ids")
+    return pack(table(spark, data_dir, "documents"), tokenizer_file(), capacity=1024).drop("ids")
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,3 +119,19 @@ def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> Da
 def quality_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned quality score for every document."""
     return quality_scores(table(spark, data_dir, "documents"))
+
+
+def indexed_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place and token digest, read back from token files of the whole corpus."""
+    folder = f"{work_folder(spark, 'token-files')}/corpus"
+    write_token_files(table(spark, data_dir, "documents"), folder, tokenizer_file("word_bpe_49k"), end_id=1)
+    return read_token_files(spark, folder, with_ids=False)
+
+
+def fill_in_middle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of the example and of the text rebuilt from it."""
+    examples = fill_in_middle(table(spark, data_dir, "documents"))
+    return examples.select(
+        "doc.doc_id", F.col("n_units").alias("n"), "form", F.char_length("prefix").cast("long").alias("prefix_chars"),
+        F.char_length("middle").cast("long").alias("middle_chars"), F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))

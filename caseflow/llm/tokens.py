@@ -1,130 +1,105 @@
-"""Byte-level BPE token ids of many texts at once.
+"""Token ids of many texts at once, exactly as the tokenizers library gives them.
 
-A byte-level BPE tokenizer first cuts a text into pieces (a word with the space
-before it, a number, a run of symbols, spaces) and then merges bytes inside each
-piece, so equal pieces always have equal ids. The cuts of a whole slice are found
-with vector operations and only pieces not met before are encoded.
+Tokenizers that split texts into words, numbers and symbols never join characters
+across the place where white space begins, or where a stop follows a letter. So texts
+are cut there, each distinct piece of a slice is encoded once, and pieces met in
+earlier slices are not encoded again.
 """
 
 from __future__ import annotations
 
-import base64
-import unicodedata
+import os
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from caseflow.llm.text_arrays import SubstringHash
+# About 25 MB in a worker process, which stays alive between tasks.
+_KEPT_PIECES = 400_000
+_ENCODED_AT_ONCE = 20_000
 
-# The split pattern of the vocabulary; `split_points` finds the same cuts.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
-_SPACE, _LETTER, _NUMBER, _OTHER = range(4)
-# About 50 MB in a worker process, which stays alive between tasks.
-_CACHED_PIECES = 300_000
 
+_SPACE, _STOP, _LETTER = 1, 2, 3
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[[9, 10, 11, 12, 13, 32]] = _SPACE
+_KINDS[list(b",.;:!?)")] = _STOP
+_KINDS[[*range(65, 91), *range(97, 123)]] = _LETTER
 
-@lru_cache(maxsize=1)
-def _classes() -> np.ndarray:
-    """Class of every code point: white space, letter, number or other."""
-    kinds = np.full(0x110000, _OTHER, np.uint8)
-    for point in range(0x40000):
-        kind = unicodedata.category(chr(point))[0]
-        if kind in "LN":
-            kinds[point] = _LETTER if kind == "L" else _NUMBER
-    kinds[[*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = _SPACE
-    return kinds
 
+def split_points(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where pieces begin in texts standing end to end: at texts, white space and stops.
 
-def split_points(points: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
-    """Where the pieces of texts standing end to end begin, as sorted places.
-
-    ``points`` holds code points, ``text_starts`` the start of every non-empty text.
+    Only ASCII white space is cut off, and not where it may go on a run that began
+    with white space outside ASCII (0xC2 or 0xE1 to 0xE3 begin such characters).
     """
-    size = len(points)
-    kinds = _classes()[points]
-    first = np.zeros(size + 1, bool)
-    first[text_starts] = True
-    first[size] = True
-    change = first.copy()
-    change[1:size] |= kinds[1:] != kinds[:-1]
-    cut = change.copy()
-    # A run of spaces before something else gives up its last one: a plain space
-    # joins what follows, any other stands alone.
-    last_space = np.flatnonzero((kinds == _SPACE) & change[1:] & ~first[1:])
-    cut[last_space] = True
-    cut[last_space[points[last_space] == 32] + 1] = False
-    # An apostrophe that begins a piece takes a known ending with it.
-    quotes = np.flatnonzero((points == 39) & cut[:size] & change[1:] & ~first[1:])
-    if len(quotes):
-        padded = np.concatenate([points, np.zeros(2, points.dtype)])
-        left = np.ones(len(quotes), bool)
-        for ending in _ENDINGS:
-            hit = left.copy()
-            for i, letter in enumerate(ending, 1):
-                hit &= padded[quotes + i] == ord(letter)
-            if len(ending) == 2:
-                hit &= ~first[np.minimum(quotes + 2, size)]
-            cut[quotes[hit] + 1] = False
-            cut[quotes[hit] + 1 + len(ending)] = True
-            left &= ~hit
-    return np.flatnonzero(cut[:size])
+    kinds = _KINDS[data]
+    before, here = kinds[:-1], kinds[1:]
+    cuts = np.flatnonzero(((here == _SPACE) & (before != _SPACE)) | ((here == _STOP) & (before == _LETTER))) + 1
+    padded = np.concatenate([np.zeros(2, np.uint8), data])
+    two_before, three_before = padded[cuts], padded[np.maximum(cuts - 1, 0)]
+    wide = (two_before == 0xC2) | ((three_before >= 0xE1) & (three_before <= 0xE3))
+    begins = np.zeros(len(data) + 1, bool)
+    begins[cuts[~wide]] = True
+    begins[offsets] = True
+    return np.flatnonzero(begins[:-1])
 
 
 class Encoder:
-    """Token ids for slices of texts; keeps the ids of pieces it has met."""
-
-    def __init__(self, ranks_path: str) -> None:
-        import tiktoken
-
-        with open(ranks_path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encode = tiktoken.Encoding(
-            "corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self._forget()
+    """Token ids for slices of texts."""
+
+    def __init__(self, tokenizer_path: str) -> None:
+        # Spark already runs one worker for each core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self._tokenizer = Tokenizer.from_file(tokenizer_path)
+        self.vocabulary_size = self._tokenizer.get_vocab_size()
+        # Known pieces; the ids of piece i are _ids[_bounds[i]:_bounds[i + 1]].
+        self._pieces = pa.array([], pa.large_string())
+        self._ids = np.empty(0, np.uint32)
+        self._bounds = np.zeros(1, np.int64)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a slice in order, and the offset of each text in them."""
         if len(data) == 0:
             return np.empty(0, np.uint32), np.zeros(len(offsets), np.int64)
-        text = data.tobytes().decode("utf-8")
-        points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-        heads = np.zeros(len(data) + 1, np.int64)
-        np.cumsum((data & 0xC0) != 0x80, out=heads[1:])
-        bounds = heads[offsets]
-        starts = split_points(points, bounds[:-1][np.diff(bounds) > 0])
-        ends = np.append(starts[1:], len(points))
-        hashes = SubstringHash(points).of(starts, ends)
-        distinct, where, inverse = np.unique(hashes, return_index=True, return_inverse=True)
-        pieces = self._numbers(distinct, text, starts[where], ends[where])[inverse]
-        lengths = self._bounds[pieces + 1] - self._bounds[pieces]
+        starts = split_points(data, offsets)
+        pieces = pa.LargeStringArray.from_buffers(
+            len(starts), pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)).dictionary_encode()
+        number = self._numbers(pieces.dictionary)[pieces.indices.to_numpy()]
+        first = self._bounds[number]
+        lengths = self._bounds[number + 1] - first
         done = np.concatenate([[0], np.cumsum(lengths)])
-        places = np.arange(done[-1]) + np.repeat(self._bounds[pieces] - done[:-1], lengths)
-        return self._ids[places], done[np.searchsorted(starts, bounds)]
+        places = np.arange(done[-1]) + np.repeat(first - done[:-1], lengths)
+        return self._ids[places], done[np.searchsorted(starts, offsets)]
 
-    def _numbers(self, hashes: np.ndarray, text: str, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def _numbers(self, pieces: pa.Array) -> np.ndarray:
         """The number of each piece among the known ones, after encoding new ones."""
-        if len(self._known) > _CACHED_PIECES:
-            self._forget()
-        numbers = np.fromiter(map(self._known.get, hashes.tolist(), repeat(-1)), np.int64, len(hashes))
-        new = np.flatnonzero(numbers < 0)
-        if len(new):
-            ids = [self._encode(text[a:b]) for a, b in zip(starts[new].tolist(), ends[new].tolist(), strict=True)]
-            numbers[new] = np.arange(len(self._known), len(self._known) + len(new))
-            self._known.update(zip(hashes[new].tolist(), numbers[new].tolist(), strict=True))
-            ends_of_new = self._bounds[-1] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))
-            self._bounds = np.concatenate([self._bounds, ends_of_new])
+        if len(self._pieces) > _KEPT_PIECES or len(self._ids) > 8 * _KEPT_PIECES:
+            self._forget(len(self._pieces) // 2 + 1)
+        found = pc.index_in(pieces, value_set=self._pieces)
+        new = pieces.filter(found.is_null())
+        numbers = found.fill_null(0).to_numpy().astype(np.int64)
+        numbers[found.is_null().to_numpy(zero_copy_only=False)] = len(self._pieces) + np.arange(len(new))
+        for first in range(0, len(new), _ENCODED_AT_ONCE):
+            chunk = new.slice(first, _ENCODED_AT_ONCE).to_pylist()
+            ids = [piece.ids for piece in self._tokenizer.encode_batch_fast(chunk, add_special_tokens=False)]
+            ends = self._bounds[-1] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))
             self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
+            self._bounds = np.concatenate([self._bounds, ends])
+        self._pieces = pa.concat_arrays([self._pieces, new])
         return numbers
 
-    def _forget(self) -> None:
-        self._known: dict[int, int] = {}  # piece hash: its number
-        self._ids = np.empty(0, np.uint32)  # the ids of all known pieces, by number
-        self._bounds = np.zeros(1, np.int64)
+    def _forget(self, n: int) -> None:
+        """Drop the ``n`` pieces known for longest."""
+        self._pieces = pa.concat_arrays([self._pieces.slice(n)])
+        self._ids = self._ids[self._bounds[n]:].copy()
+        self._bounds = self._bounds[n:] - self._bounds[n]
 
 
 @lru_cache(maxsize=2)
-def encoder(ranks_path: str) -> Encoder:
+def encoder(tokenizer_path: str) -> Encoder:
     """One encoder per worker process."""
-    return Encoder(ranks_path)
+    return Encoder(tokenizer_path)

@@ -11,6 +11,7 @@ import corpus_pipeline
 import numpy as np
 import pyarrow as pa
 import pytest
+import tokenizers
 
 from caseflow.llm import mixing, near_duplicates, packing, personal_data, quality_classifier, quality_rules, toxicity, vector_search
 from caseflow.llm.components import connected_components
@@ -38,8 +39,8 @@ def _docs(spark, texts, sources=None):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def _ranks():
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def _tokenizer(name="byte_bpe_50k"):
+    return os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.json")
 
 
 def test_quality_measures(spark):
@@ -217,14 +218,19 @@ def test_repeated_strings(spark):
         assert len(got[i].spans) == sum(k - 1 not in covered for k in covered)
 
 
-def test_tokens_equal_the_tokenizers_library():
-    tokenizers = pytest.importorskip("tokenizers")
-    known = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    known.encode_special_tokens = True
+@pytest.mark.parametrize("name", ["byte_bpe_50k", "word_bpe_49k"])
+def test_tokens_equal_the_tokenizers_library(name):
+    known = tokenizers.Tokenizer.from_file(_tokenizer(name))
     rng = random.Random(3)
-    parts = ["'", "s", "re", " ", "  ", "\n", "a", "É", "1", "½", "-", "漢", "😀", "'ve", "\x85", "<|endoftext|>"]
-    texts = [None, *("".join(rng.choice(parts) for _ in range(rng.randint(0, 12))) for _ in range(3000))]
-    encoder = Encoder(_ranks())
+    parts = ["'", "s", "re", " ", "  ", "\n", "a", "É", "1", "½", "-", ",", ".", "漢", "😀", "'ve", "\x85", "\u3000", "e\u0301",
+             "<|endoftext|>", "Foo"]
+    texts = [None, *("".join(rng.choice(parts) for _ in range(rng.randint(0, 12))) for _ in range(5000))]
+    # Made-up words that collide under hashes modulo a power of two.
+    words = "ab", "ba"
+    for _ in range(9):
+        words = words[0] + words[1], words[1] + words[0]
+    texts += [words[0], words[1], f"{words[0]} {words[1]}"]
+    encoder = Encoder(_tokenizer(name))
     for first, data, offsets in text_slices(pa.array(texts), 5000):
         ids, bounds = encoder.encode(data, offsets)
         for i in range(len(offsets) - 1):
@@ -233,7 +239,7 @@ def test_tokens_equal_the_tokenizers_library():
 
 def test_packing(spark):
     texts = [None, "", *(_prose(n, n) for n in (3, 10, 10, 50, 200, 900))]
-    rows = packing.pack(_docs(spark, texts), _ranks(), capacity=64).collect()
+    rows = packing.pack(_docs(spark, texts), _tokenizer(), capacity=64).collect()
     places, pieces = defaultdict(list), defaultdict(list)
     for r in rows:
         places[r.sequence_id].append((r.offset, r.length))
@@ -249,16 +255,16 @@ def test_packing(spark):
         assert [p[1] for p in parts] == [sum(q[2] for q in parts[:i]) for i in range(len(parts))]
         assert all(p[2] == 64 for p in parts[1:])
     assert len(places) <= -(-sum(r.length for r in rows) // 64) + 1
-    assert packing.pack(_docs(spark, texts).limit(0), _ranks()).count() == 0
+    assert packing.pack(_docs(spark, texts).limit(0), _tokenizer()).count() == 0
 
 
 def test_packed_pieces_hold_the_token_ids_of_every_copy(spark):
     texts = [None, "", _prose(10, 1), _prose(300, 2)]
     docs = _docs(spark, texts)
-    rows = packing.pack(docs.unionByName(docs), _ranks(), capacity=64).collect()
+    rows = packing.pack(docs.unionByName(docs), _tokenizer(), capacity=64).collect()
     assert len({(r.sequence_id, r.offset) for r in rows}) == len(rows)
     assert all(len(r.ids) == r.length for r in rows)
-    encode = Encoder(_ranks()).encode
+    encode = Encoder(_tokenizer()).encode
     for i, text in enumerate(texts):
         data = np.frombuffer((text or "").encode(), np.uint8)
         want = [*encode(data, np.array([0, len(data)]))[0].tolist(), packing.END_OF_TEXT]
