@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseflow.llm.conversation_trie import conversation_trie, digests_of_ends
 from caseflow.llm.fill_in_middle import fill_in_middle, restored
 from caseflow.llm.frames import table
 from caseflow.llm.line_dedup import drop_shared_lines
@@ -135,3 +136,12 @@ def fill_in_middle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc.doc_id", F.col("n_units").alias("n"), "form", F.char_length("prefix").cast("long").alias("prefix_chars"),
         F.char_length("middle").cast("long").alias("middle_chars"), F.sha2("output", 256).alias("output_sha256"),
         F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct beginning of the conversations, with what it spares and a digest of the conversations it ends."""
+    nodes, ends = conversation_trie(turns, conversations)
+    digests = digests_of_ends(ends).withColumnRenamed("node_conv_id", "conv_id")
+    return nodes.join(digests, ["conv_id", "depth"], "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
