@@ -15,7 +15,7 @@ from caseflow.llm.mixing import mixed
 from caseflow.llm.near_duplicates import near_duplicate_classes
 from caseflow.llm.packing import pack
 from caseflow.llm.quality_rules import judge
-from caseflow.llm.queries import ranks_file
+from caseflow.llm.queries import tokenizer_file
 from caseflow.session import work_folder
 
 
@@ -53,7 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces with their places in full training sequences."""
-    return pack(docs, ranks_file())
+    return pack(docs, tokenizer_file())
 
 
 STAGES = [
