@@ -8,7 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.session import checkpoint_root
+from caseflow.session import work_folder
 
 # What separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = " \t\n\x0b\f\r"
@@ -30,12 +30,15 @@ def reused(frame: DataFrame) -> DataFrame:
 
 
 def saved(frame: DataFrame) -> DataFrame:
-    """Compute a narrow intermediate once into the shared checkpoint folder.
+    """Compute an intermediate once into a table in the shared checkpoint folder.
 
-    Cuts the plan, which would otherwise grow with every step that builds on it.
+    Cuts the plan, which would otherwise grow with every step that builds on it, and
+    survives lost executors. Later steps read only the columns they need, and as Spark
+    knows the size of the table, it can broadcast a small one.
     """
-    checkpoint_root(frame.sparkSession)
-    return frame.checkpoint()
+    folder = work_folder(frame.sparkSession, "saved")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 def word_count(text: Column) -> Column:

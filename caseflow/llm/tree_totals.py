@@ -66,24 +66,25 @@ def subtree_totals(nodes: DataFrame, values: list[str]) -> DataFrame:
 def _contracted(live: DataFrame, own: list[str], above: list[str], digit: int) -> DataFrame:
     """One round: every row with its ``status`` after it, ``left`` being its children still there."""
     leaf = F.col("left") == 0
-    raked = live.where(leaf)
+    pairs = list(zip(own, above, strict=True))
     below = live.where("parent IS NOT NULL").groupBy(F.col("parent").alias("node")).agg(
         F.count_if(~leaf).alias("still"), F.max(F.when(~leaf, F.col("node"))).alias("child"),
-        *[F.sum(F.when(leaf, F.col(o) + F.col(a)).otherwise(0)).alias(f"more_{o}") for o, a in zip(own, above, strict=True)])
-    inner = live.where(~leaf).join(below, "node").select(
-        "node", "parent", "depth", "parent_depth", F.col("still").alias("left"), "child", *above,
-        *[(F.col(o) + F.col(f"more_{o}")).alias(o) for o in own])
+        *[F.sum(F.when(leaf, F.col(o) + F.col(a)).otherwise(0)).alias(f"more_{o}") for o, a in pairs],
+        *[F.sum(F.when(leaf, 0).otherwise(F.col(a))).alias(f"under_{o}") for o, a in pairs])
     # Only nodes whose depth has this bit, below one whose depth has not: never two neighbours.
-    chosen = (F.col("left") == 1) & F.col("parent").isNotNull() & (_bit("depth", digit) == 1) & (_bit("parent_depth", digit) == 0)
-    marked = inner.withColumn("status", F.when(F.coalesce(chosen, F.lit(False)), _SPLICED).otherwise(_LIVE))
-    spliced = marked.where(F.col("status") == _SPLICED)
+    chosen = (F.col("still") == 1) & F.col("parent").isNotNull() & (_bit("depth", digit) == 1) & (_bit("parent_depth", digit) == 0)
+    inner = live.where(~leaf).join(below, "node").withColumns(
+        {o: F.col(o) + F.col(f"more_{o}") for o in own} | {"status": F.when(F.coalesce(chosen, F.lit(False)), _SPLICED).otherwise(_LIVE)})
+    spliced = F.col("status") == _SPLICED
     # The only child of a spliced node hangs below its grandparent from now on.
-    lifted = spliced.select(
+    lifted = inner.where(spliced).select(
         F.col("child").alias("node"), F.col("parent").alias("new_parent"), F.col("parent_depth").alias("new_depth"),
-        *[(F.col(o) + F.col(a)).alias(f"new_{a}") for o, a in zip(own, above, strict=True)])
-    moved = marked.where(F.col("status") == _LIVE).join(lifted, "node", "left").select(
+        *[(F.col(o) + F.col(a)).alias(f"new_{a}") for o, a in pairs])
+    # What was spliced out between a node and its only child belongs to the node's total.
+    moved = inner.join(lifted, "node", "left").select(
         "node", F.coalesce("new_parent", "parent").alias("parent"), "depth",
-        F.coalesce("new_depth", "parent_depth").alias("parent_depth"), "left", *own,
+        F.coalesce("new_depth", "parent_depth").alias("parent_depth"), F.col("still").alias("left"),
+        *[(F.col(o) + F.when(spliced, F.col(f"under_{o}")).otherwise(0)).alias(o) for o in own],
         *[(F.col(a) + F.coalesce(f"new_{a}", F.lit(0))).alias(a) for a in above], "status", "child")
-    return moved.unionByName(spliced.select(moved.columns)).unionByName(
-        raked.withColumn("status", F.lit(_RAKED)).withColumn("child", F.lit(None).cast("long")).select(moved.columns))
+    return moved.unionByName(live.where(leaf).withColumns(
+        {"status": F.lit(_RAKED), "child": F.lit(None).cast("long")}).select(moved.columns))
