@@ -4,20 +4,53 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.functions.dates import utc_midnight
+from caseflow.functions.dates import label_of, utc_midnight
 
-COUNT_LOG_SCHEMA = "timestamp timestamp, key string, value string, batch_id long"
+COUNT_LOG_SCHEMA = "timestamp timestamp, key string, value string, day string, batch_id long"
+
+
+class Topic(NamedTuple):
+    """A broker topic that holds the count log. Needs the spark-sql-kafka connector on the classpath."""
+
+    servers: str
+    name: str
+
+    def write_options(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+
+    def read_options(self, start: dt.datetime, end: dt.datetime) -> dict[str, str]:
+        """Bounds by record time, which the broker looks up on every partition."""
+        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name,
+                "startingTimestamp": str(round(start.timestamp() * 1000)),
+                "endingTimestamp": str(round(end.timestamp() * 1000))}
 
 
 def read_count_log(spark: SparkSession, path: str) -> DataFrame:
-    """Every row the post stream published, with the batch that published it."""
+    """Every row the post stream published, with its day and the batch that published it."""
     return spark.read.schema(COUNT_LOG_SCHEMA).parquet(path)
 
 
+def count_records(spark: SparkSession, count_log: str | Topic, first: dt.date, last: dt.date) -> DataFrame:
+    """The log's counts from ``first`` through ``last`` as ``ts``, ``msg_key`` and ``msg_value``.
+
+    Of a log in files only these days' folders are read. In a topic a record's time is
+    when it was sent.
+    """
+    if isinstance(count_log, Topic):
+        options = count_log.read_options(utc_midnight(first), utc_midnight(last + dt.timedelta(days=1)))
+        log = spark.read.format("kafka").options(**options).load().select(
+            "timestamp", F.col("key").cast("string"), F.col("value").cast("string"))
+    else:
+        days = [label_of(first + dt.timedelta(days=i)) for i in range((last - first).days + 1)]
+        log = read_count_log(spark, count_log).where(F.col("day").isin(days))
+    return log.select(F.col("timestamp").alias("ts"), F.col("key").alias("msg_key"), F.col("value").alias("msg_value"))
+
+
 def day_scan(count_messages: DataFrame, day: dt.date, end: dt.datetime | None = None,
              partitions: Iterable[int] | None = None) -> DataFrame:
     """One UTC day of the count topic by record time, as key and value text.

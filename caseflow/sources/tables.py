@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,31 +77,39 @@ def report_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, REPORT_HISTORY).select(*REPORT_COLUMNS)
 
 
+def headed_csv(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    """A headed CSV file as text columns ``names``, bound by header name; NULL where the file has none.
+
+    A quote inside a quoted value is written twice. An empty value is NULL, a quoted
+    empty one is empty text, and spaces stay.
+    """
+    # Spark takes quoted empty text for NULL too, unless NULL has a text of its own.
+    df = spark.read.options(header=True, inferSchema=False, escape='"', nullValue="\0").csv(path)
+    present = set(df.columns)
+    return df.select(*[F.col(f"`{n}`") if n in present else F.lit(None).cast("string").alias(n) for n in names])
+
+
 def snapshot_csv(spark: SparkSession, path: str, source_file: str) -> DataFrame:
     """One headed daily case CSV, every column as text, plus its file name.
 
-    Columns are bound by header name, so files whose columns come in another
-    order read correctly. Read each day's file on its own: one read over many
-    files binds them all to the first file's header.
+    Read each day's file on its own: their columns may come in another order, and one
+    read over many files binds them all to the first file's header.
     """
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    present = set(df.columns)
-    cols = [F.lit(source_file).alias("source_file")]
-    for name in SNAPSHOT_COLUMNS[1:]:
-        cols.append(F.col(f"`{name}`") if name in present else F.lit(None).cast("string").alias(name))
-    return df.select(*cols)
+    return headed_csv(spark, path, SNAPSHOT_COLUMNS[1:]).select(F.lit(source_file).alias("source_file"), "*")
 
 
-def snapshot_files(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
-    """The named daily case CSVs of a folder as one table."""
-    return reduce(DataFrame.unionByName, [snapshot_csv(spark, f"{folder.rstrip('/')}/{n}", n) for n in names])
+def snapshot_files(spark: SparkSession, folder: str, names: list[str], missing_ok: bool = False) -> DataFrame:
+    """The named daily case CSVs of a folder as one table; files may be absent if ``missing_ok``."""
+    files = [spark.createDataFrame([], ", ".join(f"`{c}` string" for c in SNAPSHOT_COLUMNS))]
+    for name in names:
+        try:
+            files.append(snapshot_csv(spark, f"{folder.rstrip('/')}/{name}", name))
+        except AnalysisException as error:
+            if not missing_ok or error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return reduce(DataFrame.unionByName, files)
 
 
 def lookup_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The headed country lookup CSV, every column as text, bound by header name."""
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    present = set(df.columns)
-    return df.select(*[
-        F.col(f"`{name}`") if name in present else F.lit(None).cast("string").alias(name)
-        for name in LOOKUP_COLUMNS
-    ])
+    """The headed country lookup CSV, every column as text."""
+    return headed_csv(spark, path, LOOKUP_COLUMNS)

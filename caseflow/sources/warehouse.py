@@ -72,6 +72,20 @@ def replace_days(rows: DataFrame, path: str, schema: T.StructType) -> None:
      .partitionBy("day").parquet(path))
 
 
+def ensure_named_table(spark: SparkSession, name: str, schema: T.StructType, location: str | None = None) -> None:
+    """Create the catalog table ``name``, partitioned by day, when there is none."""
+    if not spark.catalog.tableExists(name):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        at = f" LOCATION '{location}'" if location else ""
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (day){at}")
+
+
+def replace_days_by_name(rows: DataFrame, name: str, schema: T.StructType) -> None:
+    """Like :func:`replace_days`, for a table of the catalog."""
+    (_conform(rows, schema).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").insertInto(name))
+
+
 def stage(spark: SparkSession, rows: DataFrame, schema: T.StructType, name: str) -> DataFrame:
     """Write rows to a fresh folder under the checkpoint root and read them back.
 

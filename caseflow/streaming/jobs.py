@@ -10,6 +10,7 @@ The ``run_*`` helpers run a job over everything available (an
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
 from collections import defaultdict
 
@@ -17,11 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryListener
 
+from caseflow.plans.report import store_reports
 from caseflow.session import work_folder
 from caseflow.sources import tables, warehouse
-from caseflow.sources.count_log import read_count_log
+from caseflow.sources.count_log import Topic, read_count_log
 from caseflow.streaming import counts as count_stream
 from caseflow.streaming import posts as post_stream
+from caseflow.streaming import surges
 from caseflow.streaming.sources import (
     count_message_stream,
     post_message_stream,
@@ -30,7 +33,8 @@ from caseflow.streaming.sources import (
 
 
 # Jobs of this module that take (spark, data folder) and return their result table.
-QUERY_NAMES = ("daily_word_counts", "word_count_updates", "minute_post_counts", "live_daily_post_totals")
+QUERY_NAMES = ("daily_word_counts", "word_count_updates", "minute_post_counts", "live_daily_post_totals",
+               "post_surge_watch")
 
 
 def _await(*queries) -> None:
@@ -89,6 +93,21 @@ def run_minute_counts(spark: SparkSession, source_folder: str, count_log: str, c
     return post_stream.summed_count_log(read_count_log(spark, count_log))
 
 
+def run_posts_to_report(spark: SparkSession, messages: DataFrame, count_log: str | Topic, checkpoint: str,
+                        snapshot_dir: str, lookup_file: str, report_table: str,
+                        first: dt.date, last: dt.date) -> DataFrame:
+    """From posts to stored reports: count the post stream, then report every day from ``first`` to ``last``.
+
+    ``messages`` is the post stream (landed files or a broker topic). Its per-minute
+    counts go to ``count_log``, which the reports then read; ``report_table`` names a
+    table of the catalog. A job that was stopped is simply run again: the stream resumes
+    from its checkpoint, and each report replaces its own day. Returns the whole table.
+    """
+    _await(post_stream.start_minute_counts(messages, count_log, checkpoint))
+    store_reports(spark, count_log, snapshot_dir, lookup_file, report_table, first, last)
+    return spark.table(report_table).select(*warehouse.REPORT_SCHEMA.names)
+
+
 def run_daily_totals(spark: SparkSession, source_folder: str, table: str, checkpoint: str,
                      pattern: str | None = "count_messages*.parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
@@ -135,6 +154,15 @@ def live_daily_post_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.select("day", "code", F.col("tweets").cast("bigint").alias("tweets"))
 
 
+def post_surge_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a country's posts jump above those of the day before, kept current from the post stream."""
+    work = work_folder(spark, "post-surge-watch")
+    folder, pattern = table_stream_location(spark, data_dir, tables.POST_MESSAGES)
+    _await(surges.start_surge_watch(post_message_stream(spark, folder, pattern), f"{work}/hours", f"{work}/surges",
+                                    f"{work}/checkpoint"))
+    return surges.read_surges(spark, f"{work}/surges")
+
+
 class _ProgressLog(StreamingQueryListener):
     """Every progress report of the streaming queries run while it listens.
 

@@ -19,7 +19,8 @@ its own slice of the count log, so a replayed batch replaces its slice.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +28,7 @@ from caseflow.functions.dates import day_label, utc_date
 from caseflow.functions.text import tokens
 from caseflow.operators.posts import minute_count_log
 from caseflow.sources import warehouse
+from caseflow.sources.count_log import Topic
 from caseflow.sources.posts import MESSAGE_KEY, parse_messages
 
 DEFAULT_LATENESS = "48 hours"
@@ -95,59 +97,62 @@ def word_table_writer(word_table: str, updates_log: str | None = None):
     return write
 
 
-def _first_time(batch: DataFrame, batch_id: int, counted: str) -> DataFrame:
+def first_time(batch: DataFrame, batch_id: int, counted: str) -> DataFrame:
     """Rows of the batch whose message no other batch has counted.
 
-    Only the stored offset ranges that the batch touches are read; their number is
-    the number of offsets in the batch over ``OFFSETS_PER_RANGE``, at most.
+    Only the stored offset ranges that the batch touches are listed and read; their
+    number is the number of offsets in the batch over ``OFFSETS_PER_RANGE``, at most.
     """
-    touched = [row.range for row in batch.select(_offset_range()).distinct().collect()]
-    earlier = (batch.sparkSession.read.schema(COUNTED_SCHEMA).parquet(counted)
-               .where(F.col("range").isin(touched) & (F.col("batch_id") != batch_id)))
+    touched = sorted(row.range for row in batch.select(_offset_range()).distinct().collect())
+    try:
+        earlier = (batch.sparkSession.read.schema(COUNTED_SCHEMA).option("basePath", counted)
+                   .parquet(f"{counted}/range={{{','.join(touched)}}}").where(F.col("batch_id") != batch_id))
+    except AnalysisException:  # none of these ranges has been counted yet
+        return batch
     return batch.join(earlier.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
 
 
+def remember(fresh: DataFrame, batch_id: int, counted: str) -> None:
+    """Store the keys of messages that the batch has counted, for :func:`first_time`."""
+    (fresh.select(*MESSAGE_KEY, _offset_range(), F.lit(batch_id).cast("bigint").alias("batch_id"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("range", "batch_id").parquet(counted))
+
+
 def _offset_range() -> Column:
     """Topic partition and offset range of a message, as a folder name."""
     return F.concat_ws("-", "msg_partition", F.floor(F.col("msg_offset") / OFFSETS_PER_RANGE)).alias("range")
 
 
-def count_log_writer(count_log: str, counted: str, quarantine: str | None = None):
-    """``foreachBatch`` function publishing a batch's per-minute counts to the count log.
+def _publish(rows: DataFrame, batch_id: int, count_log: str | Topic) -> None:
+    """Add a batch's counts to the log.
 
-    Each batch writes its own slice ``batch_id=<id>``, replacing it on replay, and
-    the keys it counted to ``counted``. Invalid payloads go to ``quarantine`` the
-    same way. Counting moves only keys, times and codes, never a post's text.
+    A log of files keeps each day apart, and in it each batch, so a replayed batch
+    replaces what it wrote before. In a topic a replayed batch stands twice.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        narrow = batch.select(*MESSAGE_KEY, "ts", "country_code", "reason").distinct()
-        fresh = _first_time(narrow, batch_id, counted)
-        (minute_count_log(fresh.where(F.col("reason").isNull()))
-         .write.mode("overwrite").parquet(f"{count_log}/batch_id={batch_id}"))
-        if quarantine is not None:
-            invalid = (batch.where(F.col("reason").isNotNull())
-                       .select("msg_partition", "msg_offset", "ts", "payload", "reason").distinct())
-            (_first_time(invalid, batch_id, counted)
-             .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
-        (fresh.select(*MESSAGE_KEY, _offset_range(), F.lit(batch_id).cast("bigint").alias("batch_id"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("range", "batch_id").parquet(counted))
-    return write
+    if isinstance(count_log, Topic):
+        rows.select("key", "value").write.format("kafka").options(**count_log.write_options()).save()
+        return
+    (rows.withColumns({"day": day_label(utc_date("timestamp")), "batch_id": F.lit(batch_id).cast("bigint")})
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day", "batch_id").parquet(count_log))
 
 
-def kafka_count_log_writer(bootstrap_servers: str, topic: str):
-    """``foreachBatch`` function publishing a batch's per-minute counts to a Kafka topic.
+def count_log_writer(count_log: str | Topic, counted: str, quarantine: str | None = None):
+    """``foreachBatch`` function publishing a batch's per-minute counts to the count log.
 
-    Each count becomes a keyed text message (lower-cased code or
-    ``global``, decimal count). Kafka delivery is at least once: a replayed
-    batch publishes its counts again, which readers summing the topic see
-    twice. Needs the spark-sql-kafka connector on the classpath.
+    The keys of counted messages go to ``counted`` and invalid payloads to
+    ``quarantine``, each as a slice of its batch, which a replay replaces. A batch is
+    parsed once, and keeps only keys, times and codes of valid posts, never their text.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = minute_count_log(batch.where(F.col("reason").isNull()))
-        (rows.select("key", "value").write.format("kafka")
-         .option("kafka.bootstrap.servers", bootstrap_servers)
-         .option("topic", topic).save())
+        parsed = batch.select(*MESSAGE_KEY, "ts", "country_code", "reason", "payload").distinct().checkpoint()
+        fresh = first_time(parsed, batch_id, counted)
+        _publish(minute_count_log(fresh.where(F.col("reason").isNull())), batch_id, count_log)
+        if quarantine is not None:
+            (fresh.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "ts", "payload", "reason")
+             .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
+        remember(fresh, batch_id, counted)
     return write
 
 
@@ -167,7 +172,7 @@ def start_word_counts(messages: DataFrame, word_table: str, checkpoint: str,
     return writer.start()
 
 
-def start_minute_counts(messages: DataFrame, count_log: str, checkpoint: str, quarantine: str | None = None,
+def start_minute_counts(messages: DataFrame, count_log: str | Topic, checkpoint: str, quarantine: str | None = None,
                         available_now: bool = True, processing_time: str | None = None,
                         query_name: str | None = None):
     """Start publishing per-minute post counts to ``count_log``; returns the query.

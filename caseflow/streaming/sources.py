@@ -85,23 +85,3 @@ def kafka_record_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
         F.col("partition").alias("msg_partition"), F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("ts"), F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias(value_column))
-
-
-def kafka_count_day(spark: SparkSession, bootstrap_servers: str, topic: str, start_ms: int,
-                    end_ms: int) -> DataFrame:
-    """Count-topic records with record times in [start_ms, end_ms), read as one batch.
-
-    Broker-side offset lookup by timestamp bounds the read on every
-    partition, like the landed-file day scan. Needs the spark-sql-kafka
-    connector on the classpath.
-    """
-    records = (spark.read.format("kafka")
-               .option("kafka.bootstrap.servers", bootstrap_servers)
-               .option("subscribe", topic)
-               .option("startingTimestamp", str(start_ms))
-               .option("endingTimestamp", str(end_ms))
-               .load())
-    return records.select(
-        F.col("partition").alias("msg_partition"), F.col("offset").alias("msg_offset"),
-        F.col("timestamp").alias("ts"), F.col("key").cast("string").alias("msg_key"),
-        F.col("value").cast("string").alias("msg_value"))
