@@ -4,9 +4,14 @@
     python -m caseflow daily-report --count-log PATH --snapshots DIR --lookup FILE --report-table PATH
     python -m caseflow post-stream --source DIR --word-table PATH --count-log PATH \\
         --quarantine PATH --checkpoint PATH [--continuous --trigger "60 seconds"]
+    python -m caseflow posts-to-report --source DIR --count-log PATH --checkpoint PATH --snapshots DIR \\
+        --lookup FILE --report-table NAME --from MM-dd-yyyy --through MM-dd-yyyy
     python -m caseflow query NAME --data-dir DIR --out PATH
     python -m caseflow list
 
+Where posts or the count log are a broker topic, posts-to-report takes
+``--servers HOST:PORT`` with ``--post-topic`` or ``--count-topic`` in place of the path.
+
 Master, memory and the checkpoint folder come from spark-submit or
 spark-defaults as usual.
 """
@@ -32,6 +37,21 @@ def _queries():
     return named
 
 
+def _posts_to_report(spark, args) -> None:
+    from caseflow.functions.dates import parse_run_date
+    from caseflow.sources import warehouse
+    from caseflow.sources.count_log import Topic
+    from caseflow.streaming.jobs import run_posts_to_report
+    from caseflow.streaming.sources import kafka_record_stream, post_message_stream
+
+    messages = (kafka_record_stream(spark, args.servers, args.post_topic) if args.post_topic
+                else post_message_stream(spark, args.source, None))
+    count_log = Topic(args.servers, args.count_topic) if args.count_topic else args.count_log
+    warehouse.ensure_named_table(spark, args.report_table, warehouse.REPORT_SCHEMA)
+    run_posts_to_report(spark, messages, count_log, args.checkpoint, args.snapshots, args.lookup, args.report_table,
+                        parse_run_date(args.first), parse_run_date(args.last))
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="caseflow")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -55,6 +75,21 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--continuous", action="store_true", help="keep running on a trigger")
     stream.add_argument("--trigger", default="60 seconds")
 
+    chain = sub.add_parser("posts-to-report", help="count the post stream, then store the reports of many days")
+    posts_from = chain.add_mutually_exclusive_group(required=True)
+    posts_from.add_argument("--source", help="folder of landed post-topic Parquet files")
+    posts_from.add_argument("--post-topic")
+    counts_in = chain.add_mutually_exclusive_group(required=True)
+    counts_in.add_argument("--count-log", help="folder of the count log")
+    counts_in.add_argument("--count-topic")
+    chain.add_argument("--servers", help="broker addresses, for topics")
+    chain.add_argument("--checkpoint", required=True)
+    chain.add_argument("--snapshots", required=True, help="folder of daily case files MM-dd-yyyy.csv")
+    chain.add_argument("--lookup", required=True, help="country lookup CSV")
+    chain.add_argument("--report-table", required=True, help="name of a catalog table, created if there is none")
+    chain.add_argument("--from", dest="first", required=True, help="first report day, MM-dd-yyyy")
+    chain.add_argument("--through", dest="last", required=True, help="last report day, MM-dd-yyyy")
+
     query = sub.add_parser("query", help="run a named query and write its result as Parquet")
     query.add_argument("name")
     query.add_argument("--data-dir", required=True)
@@ -94,6 +129,8 @@ def main(argv: list[str] | None = None) -> int:
         else:
             jobs.run_post_stream_job(spark, args.source, args.word_table, args.count_log,
                                      args.quarantine, args.checkpoint, args.pattern, args.lateness)
+    elif args.command == "posts-to-report":
+        _posts_to_report(spark, args)
     elif args.command == "query":
         named = _queries()
         if args.name not in named:
