@@ -25,11 +25,11 @@ from caseflow.session import build_session
 
 
 def _queries():
-    from caseflow.plans import associations, cases, counts, posts, report
+    from caseflow.plans import associations, cases, counts, forecast, posts, report
     from caseflow.streaming import jobs
 
     named = {}
-    for module in (posts, cases, counts, report, associations):
+    for module in (posts, cases, counts, report, associations, forecast):
         for name in getattr(module, "QUERY_NAMES", ()):
             named[name] = getattr(module, name)
     for name in jobs.QUERY_NAMES:
