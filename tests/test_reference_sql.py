@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from caseflow.plans import cases, counts, posts, report
+from caseflow.plans import associations, cases, counts, posts, report
 from caseflow.streaming import jobs as stream_jobs
 from tests.helpers import assert_same_rows, data_dir, duckdb_rows, reference_sql, spark_rows
 
@@ -49,6 +49,9 @@ QUERIES = {
     "count_log_reconciliation": (counts.count_log_reconciliation, "plans/count_log_reconciliation.sql"),
     "report_table_audit": (report.report_table_audit, "plans/report_table_audit.sql"),
     "daily_word_counts": (stream_jobs.daily_word_counts, "streaming/daily_word_counts.sql"),
+    "post_surge_watch": (stream_jobs.post_surge_watch, "streaming/post_surge_watch.sql"),
+    "country_signature_words": (associations.country_signature_words, "plans/country_signature_words.sql"),
+    "words_tracking_cases": (associations.words_tracking_cases, "plans/words_tracking_cases.sql"),
     "minute_post_counts": (stream_jobs.minute_post_counts, "streaming/minute_post_counts.sql"),
     "live_daily_post_totals": (stream_jobs.live_daily_post_totals,
                                "streaming/live_daily_post_totals.sql"),
