@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from hashlib import blake2b
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +25,10 @@ CHOSEN = 3
 _LAST = np.uint64(2**64 - 1)
 # One bit for each of 128 hashes: texts at similarity s agree in (1 + s) / 2 of them.
 SIGNATURE_BITS = 128
+# Sizes of the tiles in which rows of one group are compared. Two tiles meet in a task.
+SIGNATURES_PER_TILE = 4096
+TEXTS_PER_TILE = 256
+SHINGLES_PER_TILE = 250_000
 
 
 def _labelled_shingles(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,63 +94,49 @@ def _signatures(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.int64)
 
 
-def _may_be_alike(threshold: float) -> Column:
-    """Whether two signatures agree as texts at the threshold do, with 5 standard deviations to spare."""
-    share = (1 + threshold) / 2
-    least = SIGNATURE_BITS * share - 5 * (SIGNATURE_BITS * share * (1 - share)) ** 0.5
-    differing = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"hub_{c}"))) for c in ("s1", "s2"))
-    return differing <= int(SIGNATURE_BITS - least)
+def _whole_text_hashes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Two 64-bit numbers per text, equal for equal word sequences only (128 bits of BLAKE2b)."""
+    spaces = (data == 32) | ((data >= 9) & (data <= 13))
+    keep = ~spaces
+    keep[1:] |= ~spaces[:-1]
+    joined = np.where(spaces, np.uint8(32), data)[keep].tobytes()
+    places = np.concatenate([[0], np.cumsum(keep)])[offsets].tolist()
+    digests = [blake2b(joined[a:b].strip(b" "), digest_size=16).digest() for a, b in pairwise(places)]
+    return np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
 
 
 def fingerprints(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Per document: id, 128-bit hash of its word sequence, signature and order sketches.
+    """Per document: id, 128-bit hash of its word sequence, number of shingles, signature and order sketches.
 
     A text with fewer than seven words has no sketches: at similarity 0.8 it can
     only match an equal word sequence.
     """
     schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("h1", T.LongType()),
-                           T.StructField("h2", T.LongType()), T.StructField("s1", T.LongType()), T.StructField("s2", T.LongType()),
+                           T.StructField("h2", T.LongType()), T.StructField("size", T.LongType()),
+                           T.StructField("s1", T.LongType()), T.StructField("s2", T.LongType()),
                            T.StructField("sketches", T.ArrayType(T.LongType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in text_slices(batch.column(1)):
                 starts, ends, bounds = words_of(data, offsets)
-                words = SubstringHash(data).of(starts, ends)
-                whole = [SubstringHash(v).of(bounds[:-1], bounds[1:]).view(np.int64) for v in (words, ~words)]
-                shingles, limits = _labelled_shingles(words, bounds)
+                shingles, limits = _labelled_shingles(SubstringHash(data).of(starts, ends), bounds)
                 sizes = np.diff(limits)
                 rich = np.flatnonzero(sizes >= CHOSEN)
                 keep = np.repeat(sizes >= CHOSEN, sizes)
                 sketches = (_order_sketches(shingles[keep], np.concatenate([[0], np.cumsum(sizes[rich])]))
                             if len(rich) else np.empty((0, SKETCHES), np.uint64))
                 lengths = np.where(sizes >= CHOSEN, SKETCHES, 0)
+                numbers = [*_whole_text_hashes(data, offsets).T, sizes, *_signatures(shingles, limits).T]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(sizes)), pa.array(whole[0]), pa.array(whole[1]), *map(pa.array, _signatures(shingles, limits).T.copy()),
+                    [batch.column(0).slice(first, len(sizes)), *[pa.array(n.copy(), pa.int64()) for n in numbers],
                      pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()),
                                               pa.array(sketches.view(np.int64).ravel()))],
-                    names=["id", "h1", "h2", "s1", "s2", "sketches"])
+                    names=schema.names)
 
     return docs.select(id_col, text_col).mapInArrow(run, schema)
 
 
-def _shingle_lists(docs: DataFrame) -> DataFrame:
-    """(id, text) to (id, labelled shingles in text order)."""
-    schema = T.StructType([docs.schema["id"], T.StructField("shingles", T.ArrayType(T.LongType()))])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, data, offsets in text_slices(batch.column(1)):
-                starts, ends, bounds = words_of(data, offsets)
-                shingles, limits = _labelled_shingles(SubstringHash(data).of(starts, ends), bounds)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(limits) - 1),
-                     pa.ListArray.from_arrays(pa.array(limits, pa.int32()), pa.array(shingles.view(np.int64)))],
-                    names=["id", "shingles"])
-
-    return docs.select("id", "text").mapInArrow(run, schema)
-
-
 def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float = SIMILARITY) -> float:
     """Shared shingles over all shingles, counting only those an alignment can pair.
 
@@ -177,121 +169,197 @@ def _longest_increasing(places: list[int]) -> int:
     return len(ends)
 
 
-def _verified(pairs: DataFrame, lists: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (id, hub) whose texts reach the threshold."""
-    both = (pairs.join(lists, "id")
-            .join(lists.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles")), "hub")
-            .select("id", "hub", "shingles", "hub_shingles"))
+def _first_of_group(count: int, reached: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """For each of ``count`` items, the first item of its group of directly or indirectly linked ones.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = [(np.asarray(c.offsets), np.asarray(c.values)) for c in (batch.column(2), batch.column(3))]
-            keep = [aligned_similarity(*[v[o[r]:o[r + 1]] for o, v in sides], threshold) >= threshold - 1e-9
-                    for r in range(batch.num_rows)]
-            yield batch.select(["id", "hub"]).filter(pa.array(keep, pa.bool_()))
+    ``reached(some, others)`` tells which of ``others`` have a link to any of ``some``. Items
+    leave the search once they are reached, so a group of like items costs few comparisons.
+    """
+    first = np.arange(count)
+    left = np.arange(count)
+    while len(left) > 1:
+        start, left = left[:1], left[1:]
+        waiting = start
+        while len(waiting) and len(left):
+            hit = reached(waiting[:64], left)
+            first[left[hit]] = start[0]
+            waiting = np.concatenate([waiting[64:], left[hit]])
+            left = left[~hit]
+    return first
 
-    return both.mapInArrow(run, T.StructType([pairs.schema["id"], T.StructField("hub", pairs.schema["id"].dataType)]))
 
+def _star_links(ids: pa.ChunkedArray, first: np.ndarray) -> pa.Table:
+    """Links (a, b) from every item that is not the first of its group to the first."""
+    others = np.flatnonzero(first != np.arange(len(first)))
+    return pa.table({"a": ids.take(pa.array(others)), "b": ids.take(pa.array(first[others]))})
 
-def _crowded(buckets: DataFrame) -> DataFrame:
-    """Rows of buckets with at least two members, with the number of members ``n``."""
-    buckets = saved(buckets)
-    return saved(buckets.join(buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket"))
 
+def _links_schema(frame: DataFrame) -> T.StructType:
+    return T.StructType([T.StructField(c, frame.schema["id"].dataType) for c in "ab"])
 
-def _with_hubs(members: DataFrame) -> DataFrame:
-    """(bucket, id, hub) for every member but the hub."""
-    weighed = members.select("bucket", "id").join(members.groupBy("id").agg(F.sum("n").alias("weight")), "id")
-    hubs = weighed.groupBy("bucket").agg(F.max(F.struct("weight", "id")).alias("hub"))
-    return members.join(hubs.select("bucket", F.col("hub.id").alias("hub")), "bucket").where(
-        "id != hub").select("bucket", "id", "hub")
 
+def _plausible_links(tiles: DataFrame, threshold: float) -> DataFrame:
+    """Links within each tile of (id, size, s1, s2) rows whose sizes and signatures allow ``threshold``."""
+    share = (1 + threshold) / 2
+    most = int(SIGNATURE_BITS * (1 - share) + 5 * (SIGNATURE_BITS * share * (1 - share)) ** 0.5)
+
+    def run(rows: pa.Table) -> pa.Table:
+        size, s1, s2 = (rows.column(c).to_numpy() for c in ("size", "s1", "s2"))
+
+        def reached(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+            a, b = some[:, None], others[None, :]
+            differing = np.bitwise_count((s1[a] ^ s1[b]).view(np.uint64)) + np.bitwise_count((s2[a] ^ s2[b]).view(np.uint64))
+            fits = np.minimum(size[a], size[b]) >= threshold * np.maximum(size[a], size[b]) - 1e-9
+            return ((differing <= most) & fits).any(axis=0)
+
+        return _star_links(rows.column("id"), _first_of_group(len(size), reached))
+
+    return tiles.groupBy("group", "low", "high").applyInArrow(run, _links_schema(tiles))
+
+
+def _shared_counts(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Number of shingles that every two texts have in common, as products of 0/1 matrices."""
+    count = len(bounds) - 1
+    text = np.repeat(np.arange(count), np.diff(bounds))
+    order = np.argsort(shingles)
+    fresh = np.ones(len(order), bool)
+    fresh[1:] = shingles[order][1:] != shingles[order][:-1]
+    alone = fresh & np.append(fresh[1:], True)
+    text, column = text[order][~alone], np.cumsum(fresh[~alone]) - 1
+    shared = np.zeros((count, count))
+    width = max(256, (4 << 20) // max(count, 1))
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        a, b = np.searchsorted(column, [start, start + width])
+        present = np.zeros((count, int(column[b - 1]) - start + 1), np.float32)
+        present[text[a:b], column[a:b] - start] = 1
+        shared += present @ present.T
+    return shared
+
+
+def _verified_links(tiles: DataFrame, threshold: float) -> DataFrame:
+    """Links within each tile of (id, text) rows whose alignment reaches ``threshold``."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        parts = []
+        for _, data, offsets in text_slices(rows.column("text").combine_chunks()):
+            starts, ends, bounds = words_of(data, offsets)
+            shingles, limits = _labelled_shingles(SubstringHash(data).of(starts, ends), bounds)
+            parts += [shingles[a:b] for a, b in pairwise(limits)]
+        size = np.array([len(p) for p in parts])
+        shared = _shared_counts(np.concatenate(parts), np.concatenate([[0], np.cumsum(size)]))
+
+        def reached(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+            needed = threshold * (size[some][:, None] + size[others][None, :]) / (1 + threshold)
+            possible = shared[np.ix_(some, others)] >= needed - 1e-9
+            hit = np.zeros(len(others), bool)
+            for j in np.flatnonzero(possible.any(axis=0)):
+                hit[j] = any(aligned_similarity(parts[i], parts[others[j]], threshold) >= threshold - 1e-9
+                             for i in some[possible[:, j]])
+            return hit
+
+        return _star_links(rows.column("id"), _first_of_group(len(size), reached))
+
+    return tiles.groupBy("group", "low", "high").applyInArrow(run, _links_schema(tiles))
+
+
+def _tile_count(rows: int, shingles: int | None = None) -> Column:
+    """Tiles for a group so that one holds about ``rows`` rows and ``shingles`` shingles at most."""
+    by_rows = F.ceil(F.count("*") / rows)
+    return by_rows if shingles is None else F.greatest(by_rows, F.ceil(F.sum("size") / shingles))
+
+
+def _dealt(members: DataFrame, all_tiles: Column, partners: Column) -> DataFrame:
+    """Rows repeated for every pair of tiles (``low``, ``high``) that their ``tile`` belongs to.
+
+    Each tile meets the first ``partners`` tiles of its group. A pair of two tiles also
+    compares the rows of either, so a tile only stands alone in a group of one.
+    """
+    other = F.explode(F.sequence(F.lit(0).cast("long"), partners - 1))
+    return members.withColumn("all_tiles", all_tiles).withColumn("other", other).where(
+        "all_tiles = 1 OR tile != other").withColumn("low", F.least("tile", "other")).withColumn(
+        "high", F.greatest("tile", "other")).drop("all_tiles", "tile", "other")
 
-def _sketch_pairs() -> Column:
-    """Hashes of each sketch with each later one."""
-    return F.flatten(F.transform("sketches", lambda a, i: F.transform(
-        F.slice("sketches", i + 2, F.lit(SKETCHES)), lambda b: F.xxhash64(a, b))))
 
+def _slot(tiles: Column) -> Column:
+    return F.pmod(F.xxhash64("id"), tiles)
 
-def _still_open(members: DataFrame, component: DataFrame) -> DataFrame:
-    """Members of the buckets that hold texts of several components, each with its own
-    ``component`` and the number of members ``peers`` that the bucket has of it."""
-    labelled = members.join(component.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "component", F.coalesce("component", "id"))
-    peers = labelled.groupBy("bucket", "component").agg(F.count("*").alias("peers"))
-    several = peers.groupBy("bucket").agg(F.count("*").alias("components")).where("components > 1").select("bucket")
-    return labelled.join(peers.join(several, "bucket", "left_semi"), ["bucket", "component"])
 
+def _plausible_clusters(known: DataFrame, threshold: float) -> DataFrame:
+    """(node, component) of texts that may be alike, judged by (id, size, s1, s2, sketches).
 
-def _pair(a: str, b: str) -> list[Column]:
-    return [F.greatest(a, b).alias("id"), F.least(a, b).alias("hub")]
+    Every two texts that share a sketch are compared. Buckets with the same smallest id
+    are one group, so that texts which share many sketches meet once and not once per sketch.
+    """
+    members = saved(known.select("id", F.explode("sketches").alias("bucket")))
+    leads = members.groupBy("bucket").agg(F.min("id").alias("group"), F.count("*").alias("n")).where("n > 1")
+    met = saved(members.join(leads, "bucket").select("group", "id").distinct())
+    large = met.groupBy("group").agg(_tile_count(SIGNATURES_PER_TILE).alias("tiles")).where("tiles > 1")
+    tiles = F.coalesce("tiles", F.lit(1).cast("long"))
+    tiled = met.join(large, "group", "left").withColumn("tiles", tiles).withColumn("tile", _slot(F.col("tiles")))
+    rows = tiled.join(known.select("id", "size", "s1", "s2"), "id")
+    return saved(connected_components(_plausible_links(_dealt(rows, F.col("tiles"), F.col("tiles")), threshold)))
 
 
-def _joined_further(members: DataFrame, component: DataFrame, tried: DataFrame, lists: DataFrame,
-                    threshold: float) -> DataFrame:
-    """``component`` after all links between members (bucket, id, s1, s2) of a bucket.
+def _classes_within(clusters: DataFrame, known: DataFrame, source: DataFrame, threshold: float) -> DataFrame:
+    """(node, component) of texts linked by alignment, given clusters that no link leaves.
 
-    In each round some members of every open bucket are aligned with those of other
-    components and then leave it, since all their links are known. Members of the smallest
-    components go first, and a bucket closes once one component remains, so the members
-    of a large group of near copies need not serve. Pairs whose signatures differ too much
-    are left out before their texts are fetched.
+    First, texts are compared within tiles of bounded size. Where a cluster of several tiles
+    is not yet one class, all texts outside its largest class then meet all others.
     """
-    hubs_per_bucket = 4
-    while True:
-        members = saved(_still_open(members, component))
-        if members.isEmpty():
-            return component
-        order = Window.partitionBy("bucket").orderBy("peers", F.xxhash64("id"), "id")
-        hubs = saved(members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= hubs_per_bucket)
-                     .select("bucket", F.col("id").alias("hub"), F.col("component").alias("hub_component"),
-                             F.col("s1").alias("hub_s1"), F.col("s2").alias("hub_s2")))
-        pairs = saved(members.join(hubs, "bucket").where(_may_be_alike(threshold) & (F.col("component") != F.col("hub_component")))
-                      .select(*_pair("id", "hub")).distinct().join(tried, ["id", "hub"], "left_anti"))
-        links = _verified(pairs, lists, threshold).select(F.col("id").alias("a"), F.col("hub").alias("b"))
-        component = saved(connected_components(
-            links.unionByName(component.select(F.col("node").alias("a"), F.col("component").alias("b")))))
-        tried = tried.unionByName(pairs)
-        members = members.drop("component", "peers").join(
-            hubs.select("bucket", F.col("hub").alias("id")), ["bucket", "id"], "left_anti")
-        hubs_per_bucket *= 4
+    def links_of(tiles: DataFrame) -> DataFrame:
+        return saved(_verified_links(tiles.join(source, "id"), threshold))
+
+    members = clusters.select(F.col("component").alias("group"), F.col("node").alias("id")).join(
+        known.select("id", "size"), "id")
+    counts = members.groupBy("group").agg(_tile_count(TEXTS_PER_TILE, SHINGLES_PER_TILE).alias("tiles"))
+    members = saved(members.join(counts, "group"))
+    links = links_of(members.select("group", "id", _slot(F.col("tiles")).alias("low"), F.lit(0).alias("high")))
+    classes = saved(connected_components(links))
+
+    wide = members.where("tiles > 1").drop("tiles").join(classes.withColumnRenamed("node", "id"), "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
+    largest = wide.groupBy("group", "component").agg(F.count("*").alias("n")).groupBy("group").agg(
+        F.max(F.struct("n", "component")).alias("largest"), F.count("*").alias("classes")).where("classes > 1")
+    wide = saved(wide.join(largest.select("group", F.col("largest.component").alias("largest")), "group").select(
+        "group", "id", "size", (F.col("component") != F.col("largest")).alias("outside")))
+    if wide.isEmpty():
+        return classes
+    sides = wide.groupBy("group", "outside").agg(_tile_count(TEXTS_PER_TILE, SHINGLES_PER_TILE).alias("tiles"))
+    tiles = sides.groupBy("group").agg(F.sum("tiles").alias("tiles"), F.sum(F.when(F.col("outside"), F.col("tiles"))).alias("outer"))
+    # Tiles of outside texts come first and meet all tiles, the others only those of outside texts.
+    tile = F.when(F.col("outside"), _slot(F.col("outer"))).otherwise(F.col("outer") + _slot(F.col("tiles") - F.col("outer")))
+    partners = F.when(F.col("outside"), F.col("tiles")).otherwise(F.col("outer"))
+    pairs = _dealt(wide.join(tiles, "group").withColumn("tile", tile), F.col("tiles"), partners)
+    return saved(connected_components(links.unionByName(links_of(pairs.select("group", "id", "low", "high")))))
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            threshold: float = SIMILARITY) -> DataFrame:
     """One row per document: its id and ``class_id``, the smallest id of its class.
 
-    Equal word sequences are one text from the start. Texts that share an order
-    sketch meet in its bucket. Each bucket has a hub, the member that shares the
-    most sketches with others, hence the most typical of its group, and all others
-    are aligned with it, so a group of near copies is never expanded into all its
-    pairs. Where a bucket still holds several classes, its members are dealt again
-    into finer buckets, one for every two sketches, and more and more of them serve
-    as hubs until no pair that shares a finer bucket lies in different classes
-    untried. Texts that only have a passage in common hardly ever share two sketches.
-    Classes are the connected components of the links.
-
-    Some pairs exactly at the threshold stay untried because they share fewer than two
-    of the sketches: for independent sketches 0.02% of pairs of long texts, 0.06% where
-    8 of 10 shingles are shared and 0.33% at 4 of 5. Signatures rule out another 0.001%.
-    Such a pair splits a class only where no other link joins it.
+    Equal word sequences are one text from the start. Texts that share an order sketch
+    are compared by size and signature, which parts those that only have a passage in
+    common. What may be alike forms clusters, and inside each cluster the texts
+    themselves are aligned. Classes are the connected components of the links.
+
+    Both comparisons happen inside tasks, between tiles of bounded size, and return only
+    links that join two groups. So a large group of near copies is neither gathered in
+    one task nor written out as pairs, and no two texts that share a sketch are skipped.
+
+    For independent sketches, one in 90,000 pairs of long texts exactly at the threshold
+    shares none and stays untried; signatures rule out another 0.001%. Such a pair splits
+    a class only where no other link joins it.
 
     NULL, empty and very short texts match only equal ones. A row without an id gets
-    the class of an equal text, or NULL. Rows that repeat an id are one document.
+    the class of an equal text, or NULL. Rows that repeat an id are one document. A very
+    long text is read whole and fills a tile of its own.
     """
     prints = saved(fingerprints(docs, id_col, text_col))
-    texts = saved(prints.groupBy("h1", "h2").agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("s1", "s2", "sketches")]))
-    known = texts.where("id IS NOT NULL").select("id", "s1", "s2", "sketches")
-    members = _crowded(known.select("id", F.explode("sketches").alias("bucket")))
+    texts = saved(prints.groupBy("h1", "h2").agg(
+        F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("size", "s1", "s2", "sketches")]))
+    known = texts.where("id IS NOT NULL").select("id", "size", "s1", "s2", "sketches")
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    lists = saved(_shingle_lists(source.join(members.select("id").distinct(), "id", "left_semi")))
-    met = saved(_with_hubs(members).select(*_pair("id", "hub")).distinct())
-    links = _verified(met, lists, threshold)
-    component = saved(connected_components(links.select(F.col("id").alias("a"), F.col("hub").alias("b"))))
-    again = known.join(_still_open(members, component).select("id").distinct(), "id", "left_semi")
-    finer = _crowded(again.select("id", F.explode(_sketch_pairs()).alias("bucket"))).drop("n").join(
-        again.select("id", "s1", "s2"), "id")
-    component = _joined_further(finer, component, met, lists, threshold)
+    component = _classes_within(_plausible_clusters(known, threshold), known, source, threshold)
     classes = texts.select("h1", "h2", "id").join(component.withColumnRenamed("node", "id"), "id", "left")
     classes = classes.select("h1", "h2", F.coalesce("component", "id").alias("class_id"))
     return prints.join(classes, ["h1", "h2"]).select(F.col("id").alias(id_col), "class_id")

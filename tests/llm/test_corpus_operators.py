@@ -159,13 +159,28 @@ def test_groups_around_the_threshold_lose_no_link(spark):
     assert got == dict(enumerate(expected))
 
 
-def test_texts_that_share_any_two_sketches_meet_again(spark):
+def test_texts_that_share_any_one_sketch_are_compared(spark):
     n = near_duplicates.SKETCHES
-    texts = [list(range(n))] + [[k if k in (i, j) else -n * i - j - 100 * k - 1000 for k in range(n)]
-                                for i in range(n) for j in range(i)]
-    first, *others = (set(r[0]) for r in spark.createDataFrame(
-        [(t,) for t in texts], "sketches array<long>").select(near_duplicates._sketch_pairs()).collect())
-    assert len(first) == len(others) == n * (n - 1) // 2 and all(len(first & other) == 1 for other in others)
+    rows = [(0, 9, 0, 0, list(range(n)))] + [
+        (k + 1, 9, 0, 0, [i if i == k else -n * k - i - 1 for i in range(n)]) for k in range(n)]
+    known = spark.createDataFrame([*rows, (99, 9, -1, -1, list(range(n)))], "id long, size long, s1 long, s2 long, sketches array<long>")
+    got = near_duplicates._plausible_clusters(known, 0.8)
+    # The last one shares every sketch, but its signature is the opposite.
+    assert dict(got.collect()) == dict.fromkeys(range(n + 1), 0)
+
+
+def test_small_tiles_give_the_same_classes(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SIGNATURES_PER_TILE", 20)
+    monkeypatch.setattr(near_duplicates, "TEXTS_PER_TILE", 8)
+    test_groups_around_the_threshold_lose_no_link(spark)
+
+
+def test_texts_of_alternating_words_differ(spark):
+    # Made-up texts whose polynomial hashes modulo 2**64 are equal for every odd base.
+    signs = [bin(i).count("1") % 2 for i in range(2048)]
+    texts = [" ".join("ab"[s ^ flip] for s in signs) for flip in (0, 1)]
+    hashes = near_duplicates.fingerprints(_docs(spark, [*texts, " " + texts[0] + "\n"]), "doc_id", "text").orderBy("id").collect()
+    assert hashes[0]["h1"] == hashes[2]["h1"] != hashes[1]["h1"] and hashes[0]["h2"] == hashes[2]["h2"] != hashes[1]["h2"]
 
 
 def test_pipeline_keeps_one_document_of_each_class_whatever_its_id(spark):
