@@ -11,6 +11,10 @@ from pyspark.sql.window import Window
 
 from caseflow.llm.frames import saved, word_count
 
+# Words in an output shard, about 1 GB of text. A small mix still has enough shards to keep a cluster busy.
+SHARD_WORDS = 150_000_000
+LEAST_SHARDS = 64
+
 
 def source_targets(sizes: Sequence[int], weights: Sequence[float], share: float = 1.5,
                    most: float = 2.0) -> list[float]:
@@ -60,13 +64,14 @@ def split_quotas(quotas: Sequence[int], shards: int, seed: int = 0) -> np.ndarra
 
 
 def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: int = 2,
-             shards: int = 64, block_words: int = 1_000_000, seed: int = 0, id_col: str = "doc_id",
+             shards: int | None = None, block_words: int = 1_000_000, seed: int = 0, id_col: str = "doc_id",
              text_col: str = "text", source_col: str = "source") -> DataFrame:
     """Every row of ``docs`` as ``doc`` (a struct) with the shards that take it.
 
     Adds ``size`` (words), ``source_size``, ``target`` and ``shards``, one entry for
     each time the mix takes the document, at most ``most``. Weights repeat over the
-    sources in code-point order, NULL last.
+    sources in code-point order, NULL last. Unless given, the number of shards grows with
+    the mix, so that one task never has to shuffle much more than :data:`SHARD_WORDS` words.
 
     The documents of a source are dealt by hash into blocks of about
     ``block_words`` words. The mix takes whole passes over the source, then blocks
@@ -112,6 +117,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
     quotas = [0] * len(totals)
     for row in drawn:
         quotas[row.number] = row.n
+    shards = shards or max(LEAST_SHARDS, -(-int(sum(targets)) // SHARD_WORDS))
     limits = split_quotas(quotas, shards, seed).cumsum(axis=0).T.tolist()
     bounds = spark.createDataFrame(list(enumerate(limits)), "number int, limits array<long>")
     cuts = _cut_next_block(in_blocks(narrow).join(

@@ -29,6 +29,8 @@ SIGNATURE_BITS = 128
 SIGNATURES_PER_TILE = 4096
 TEXTS_PER_TILE = 256
 SHINGLES_PER_TILE = 250_000
+# Text handled at once: each byte takes several 64-bit numbers, and idle workers keep some of them.
+_SLICE_BYTES = 512 << 10
 
 
 def _labelled_shingles(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,7 +120,7 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in text_slices(batch.column(1)):
+            for first, data, offsets in text_slices(batch.column(1), _SLICE_BYTES):
                 starts, ends, bounds = words_of(data, offsets)
                 shingles, limits = _labelled_shingles(SubstringHash(data).of(starts, ends), bounds)
                 sizes = np.diff(limits)
@@ -241,7 +243,7 @@ def _verified_links(tiles: DataFrame, threshold: float) -> DataFrame:
 
     def run(rows: pa.Table) -> pa.Table:
         parts = []
-        for _, data, offsets in text_slices(rows.column("text").combine_chunks()):
+        for _, data, offsets in text_slices(rows.column("text").combine_chunks(), _SLICE_BYTES):
             starts, ends, bounds = words_of(data, offsets)
             shingles, limits = _labelled_shingles(SubstringHash(data).of(starts, ends), bounds)
             parts += [shingles[a:b] for a, b in pairwise(limits)]

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -18,14 +19,15 @@ _FIRST_LOOK = 256
 
 
 def top_scores(queries: np.ndarray, postings: np.ndarray, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each query, rows of one shard that hold its k best scores, and the scores.
+    """For each query, the rows of one shard that hold its k best scores, and the scores.
 
     ``wanted`` has the k of each query.
     A term is a vector component; ``postings[term]`` lists its value in every row.
     The k-th best score of a first look is the score to beat. Terms whose bounds sum
     to less than that are non-essential: no row gets in by them alone. Essential
     postings are traversed for all rows, the others are probed only for rows whose
-    score can still reach the mark. Ties at the mark are all returned.
+    score can still reach the mark. Among ties at the mark the first rows win, so a
+    vector that is repeated very often gives no more than k rows.
     """
     highest, lowest = postings.max(axis=1), postings.min(axis=1)
     first_look = queries @ postings[:, :_FIRST_LOOK]
@@ -40,7 +42,7 @@ def top_scores(queries: np.ndarray, postings: np.ndarray, wanted: np.ndarray) ->
         rows = np.flatnonzero(partial + (rest[n_rest - 1] if n_rest else 0) >= mark)
         scores = partial[rows] + (query[others] @ postings[np.ix_(others, rows)] if n_rest else 0)
         if len(rows) > k:
-            best = scores >= np.partition(scores, -k)[-k]
+            best = np.argsort(-scores, kind="stable")[:k]
             rows, scores = rows[best], scores[best]
         yield rows, scores
 
@@ -60,6 +62,8 @@ def _search(k: int):
         for batch in batches:
             for tile in range(batch.num_rows):
                 asked, shard = (batch.column(c)[tile].values for c in ("asked", "shard"))
+                # Ties go to the smaller id, hence to the earlier row.
+                shard = shard.take(pc.sort_indices(shard.field("id")))
                 query_ids, ids = (np.asarray(side.field("id")) for side in (asked, shard))
                 lists = [side.field("vector") for side in (asked, shard)]
                 width = max(int(np.diff(np.asarray(v.offsets)).max()) for v in lists)
@@ -68,8 +72,7 @@ def _search(k: int):
                 reach = float(np.abs(left).max(initial=0)) * float(np.abs(right).max(initial=0)) * width
                 kind = np.float32 if reach < 2**24 else np.float64 if reach < 2**53 else np.int64
                 # Rows with the query's own id are removed later and must not take a place.
-                in_order = np.sort(ids)
-                own = np.searchsorted(in_order, query_ids, "right") - np.searchsorted(in_order, query_ids)
+                own = np.searchsorted(ids, query_ids, "right") - np.searchsorted(ids, query_ids)
                 found = list(top_scores(left.astype(kind), np.ascontiguousarray(right.T.astype(kind)), k + own))
                 counts = [len(rows) for rows, _ in found]
                 yield pa.RecordBatch.from_arrays(

@@ -175,6 +175,18 @@ def test_small_tiles_give_the_same_classes(spark, monkeypatch):
     test_groups_around_the_threshold_lose_no_link(spark)
 
 
+def test_equal_vectors_give_no_more_than_k_rows_a_shard():
+    vectors = np.ones((2000, 4))
+    rows, scores = next(vector_search.top_scores(vectors[:1], vectors.T.copy(), np.array([20])))
+    assert rows.tolist() == list(range(20)) and scores.tolist() == [4] * 20
+
+
+def test_shards_grow_with_the_mix(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 50)
+    plan = mixing.plan_mix(_docs(spark, [_prose(40, 700 + i) for i in range(150)]), block_words=40)
+    assert plan.select(F.max(F.array_max("shards"))).first()[0] >= mixing.LEAST_SHARDS
+
+
 def test_texts_of_alternating_words_differ(spark):
     # Made-up texts whose polynomial hashes modulo 2**64 are equal for every odd base.
     signs = [bin(i).count("1") % 2 for i in range(2048)]
