@@ -35,9 +35,11 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate class, the one with the smallest id.
 
-    Ids can be missing or repeated, so a hash of id and text tells documents apart.
+    Ids can be missing or repeated, so 128 bits of a SHA-256 of id and text tell documents
+    apart; a shorter hash would drop different documents of a very large table.
     """
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    digest = F.unhex(F.sha2(F.to_json(F.struct("doc_id", "text")), 256))
+    keyed = docs.withColumn("row_key", F.substring(digest, 1, 16))
     ids = keyed.select("row_key", "doc_id").distinct()
     classes = near_duplicate_classes(keyed, id_col="row_key").distinct()
     first = classes.join(ids, "row_key").groupBy("class_id").agg(
