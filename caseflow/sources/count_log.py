@@ -8,8 +8,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from caseflow.functions.dates import label_of, utc_midnight
+from caseflow.sources.day_totals import read_day_totals
 
 COUNT_LOG_SCHEMA = "timestamp timestamp, key string, value string, day string, batch_id long"
 
@@ -30,12 +32,32 @@ class Topic(NamedTuple):
                 "endingTimestamp": str(round(end.timestamp() * 1000))}
 
 
+class CompactedLog(NamedTuple):
+    """A folder that holds one count per minute and key, as :mod:`caseflow.streaming.compaction` keeps it."""
+
+    path: str
+
+
+COMPACTED_SCHEMA = T.StructType([
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("value", T.LongType()),
+    T.StructField("day", T.StringType()),
+])
+
+
+def read_compacted_log(spark: SparkSession, log: CompactedLog, days: Iterable[str] | None = None) -> DataFrame:
+    """The compacted log (of ``days`` only, if given) as ``timestamp``, ``key`` and decimal text ``value``."""
+    return (read_day_totals(spark, log.path, COMPACTED_SCHEMA, days)
+            .select("timestamp", "key", F.col("value").cast("string").alias("value")))
+
+
 def read_count_log(spark: SparkSession, path: str) -> DataFrame:
     """Every row the post stream published, with its day and the batch that published it."""
     return spark.read.schema(COUNT_LOG_SCHEMA).parquet(path)
 
 
-def count_records(spark: SparkSession, count_log: str | Topic, first: dt.date, last: dt.date) -> DataFrame:
+def count_records(spark: SparkSession, count_log: str | Topic | CompactedLog, first: dt.date, last: dt.date) -> DataFrame:
     """The log's counts from ``first`` through ``last`` as ``ts``, ``msg_key`` and ``msg_value``.
 
     Of a log in files only these days' folders are read. In a topic a record's time is
@@ -47,7 +69,8 @@ def count_records(spark: SparkSession, count_log: str | Topic, first: dt.date, l
             "timestamp", F.col("key").cast("string"), F.col("value").cast("string"))
     else:
         days = [label_of(first + dt.timedelta(days=i)) for i in range((last - first).days + 1)]
-        log = read_count_log(spark, count_log).where(F.col("day").isin(days))
+        log = (read_compacted_log(spark, count_log, days) if isinstance(count_log, CompactedLog)
+               else read_count_log(spark, count_log).where(F.col("day").isin(days)))
     return log.select(F.col("timestamp").alias("ts"), F.col("key").alias("msg_key"), F.col("value").alias("msg_value"))
 
 

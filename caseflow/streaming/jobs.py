@@ -21,7 +21,8 @@ from pyspark.sql.streaming.listener import StreamingQueryListener
 from caseflow.plans.report import store_reports
 from caseflow.session import work_folder
 from caseflow.sources import tables, warehouse
-from caseflow.sources.count_log import Topic, read_count_log
+from caseflow.sources.count_log import CompactedLog, Topic, read_compacted_log, read_count_log
+from caseflow.streaming import compaction, fan_out
 from caseflow.streaming import counts as count_stream
 from caseflow.streaming import posts as post_stream
 from caseflow.streaming import surges
@@ -34,7 +35,7 @@ from caseflow.streaming.sources import (
 
 # Jobs of this module that take (spark, data folder) and return their result table.
 QUERY_NAMES = ("daily_word_counts", "word_count_updates", "minute_post_counts", "live_daily_post_totals",
-               "post_surge_watch")
+               "post_surge_watch", "post_fan_out_job", "count_log_compaction_job")
 
 
 def _await(*queries) -> None:
@@ -163,6 +164,28 @@ def post_surge_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     return surges.read_surges(spark, f"{work}/surges")
 
 
+def post_fan_out_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word totals, minute counts and invalid payloads from one reading of the post stream; returns its ledger."""
+    work = work_folder(spark, "post-fan-out")
+    folder, pattern = table_stream_location(spark, data_dir, tables.POST_MESSAGES)
+    _await(fan_out.start_fan_out(post_message_stream(spark, folder, pattern), work, f"{work}/checkpoint"))
+    return fan_out.read_ledger(spark, work)
+
+
+def run_compaction(spark: SparkSession, count_records: DataFrame, log: CompactedLog, checkpoint: str) -> DataFrame:
+    """Merge all count records that are new since the last run into the compacted log; returns the log."""
+    _await(compaction.start_compaction(count_records, log, checkpoint))
+    return read_compacted_log(spark, log)
+
+
+def count_log_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count topic with its partial records merged into one per minute and key."""
+    work = work_folder(spark, "count-log-compaction")
+    folder, pattern = table_stream_location(spark, data_dir, tables.COUNT_MESSAGES)
+    return run_compaction(spark, count_message_stream(spark, folder, pattern), CompactedLog(f"{work}/log"),
+                          f"{work}/checkpoint")
+
+
 class _ProgressLog(StreamingQueryListener):
     """Every progress report of the streaming queries run while it listens.
 

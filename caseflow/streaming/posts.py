@@ -124,7 +124,7 @@ def _offset_range() -> Column:
     return F.concat_ws("-", "msg_partition", F.floor(F.col("msg_offset") / OFFSETS_PER_RANGE)).alias("range")
 
 
-def _publish(rows: DataFrame, batch_id: int, count_log: str | Topic) -> None:
+def publish_counts(rows: DataFrame, batch_id: int, count_log: str | Topic) -> None:
     """Add a batch's counts to the log.
 
     A log of files keeps each day apart, and in it each batch, so a replayed batch
@@ -138,6 +138,12 @@ def _publish(rows: DataFrame, batch_id: int, count_log: str | Topic) -> None:
      .partitionBy("day", "batch_id").parquet(count_log))
 
 
+def set_aside(messages: DataFrame, batch_id: int, quarantine: str) -> None:
+    """Store a batch's invalid payloads with their reasons; a replayed batch replaces them."""
+    (messages.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "ts", "payload", "reason")
+     .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
+
+
 def count_log_writer(count_log: str | Topic, counted: str, quarantine: str | None = None):
     """``foreachBatch`` function publishing a batch's per-minute counts to the count log.
 
@@ -148,10 +154,9 @@ def count_log_writer(count_log: str | Topic, counted: str, quarantine: str | Non
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = batch.select(*MESSAGE_KEY, "ts", "country_code", "reason", "payload").distinct().checkpoint()
         fresh = first_time(parsed, batch_id, counted)
-        _publish(minute_count_log(fresh.where(F.col("reason").isNull())), batch_id, count_log)
+        publish_counts(minute_count_log(fresh.where(F.col("reason").isNull())), batch_id, count_log)
         if quarantine is not None:
-            (fresh.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "ts", "payload", "reason")
-             .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
+            set_aside(fresh, batch_id, quarantine)
         remember(fresh, batch_id, counted)
     return write
 

@@ -52,6 +52,8 @@ QUERIES = {
     "post_surge_watch": (stream_jobs.post_surge_watch, "streaming/post_surge_watch.sql"),
     "country_signature_words": (associations.country_signature_words, "plans/country_signature_words.sql"),
     "words_tracking_cases": (associations.words_tracking_cases, "plans/words_tracking_cases.sql"),
+    "post_fan_out_job": (stream_jobs.post_fan_out_job, "streaming/post_fan_out_ledger.sql"),
+    "count_log_compaction_job": (stream_jobs.count_log_compaction_job, "streaming/count_log_compaction.sql"),
     "minute_post_counts": (stream_jobs.minute_post_counts, "streaming/minute_post_counts.sql"),
     "live_daily_post_totals": (stream_jobs.live_daily_post_totals,
                                "streaming/live_daily_post_totals.sql"),
