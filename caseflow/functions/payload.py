@@ -3,7 +3,8 @@
 A payload is a valid post when, apart from surrounding white space, it is
 exactly one strict JSON object (quoted names, no trailing content) in which
 ``text``, if present and not null, is a string or a number, and ``place``, if
-present and not null, is an object. Unknown fields are ignored.
+present and not null, is an object. Unknown fields are ignored. An object that
+repeats a name is malformed, since readers disagree on which value counts.
 
 Spark's JSON readers stop after the first complete value and ignore what
 follows, so "exactly one value" is checked by parsing the payload inside two
@@ -25,7 +26,10 @@ REASON_SCHEMA = "schema"
 
 # Variant schema names of JSON values allowed for ``text`` and ``place``.
 _TEXT_TYPES = r"^(STRING|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(.*\)|VOID)$"
-_TEXT_NUMBER = r'"text"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+# JSON tokens, once escapes other than \uXXXX are gone: a name with its colon, a text, a bracket, or a number or word.
+_JSON_TOKEN = r'"[^"]*"(?:\s*:)?|[{}\[\]]|[^\s"{}\[\],:]+'
+# The name of the field, whose letters may be written as escapes.
+_TEXT_NAME = r'^"(t|\\u0074)(e|\\u0065)(x|\\u0078)(t|\\u0074)"\s*:$'
 # Only the start of an object's type is tested: its field names can hold anything.
 _PLACE_TYPES = r"^(OBJECT<|VOID$)"
 
@@ -70,14 +74,22 @@ def payload_reason(payload: Column | str, parsed: Column | str, text_type: Colum
     )
 
 
-def _as_written(payload: Column, number: Column) -> Column:
-    """The text of a numeric ``text`` field as it stands in the payload, such as 1e3 or 1.50.
+def _as_written(payload: Column) -> Column:
+    """The text of a numeric top-level ``text`` field as it stands in the payload, such as 1e3 or 1.50.
 
-    Parsing normalises numbers, so the field is looked up in the payload by its value.
+    Spark's JSON functions normalise numbers, so the payload's tokens are followed down
+    to the one after that name, outside of any inner object.
     """
-    written = F.regexp_extract_all(payload, F.lit(_TEXT_NUMBER), F.lit(1))
-    value = number.try_cast("double")
-    return F.coalesce(F.get(F.filter(written, lambda n: n.try_cast("double") == value), F.lit(0)), number)
+    found = F.regexp_extract_all(F.regexp_replace(payload, r"\\[^u]", "_"), F.lit(_JSON_TOKEN), F.lit(0))
+
+    def step(at: Column, token: Column) -> Column:
+        deeper = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        return F.struct((at.depth + deeper).alias("depth"),
+                        ((at.depth == 1) & token.rlike(_TEXT_NAME)).alias("named"),
+                        F.when(at.named, token).otherwise(at.number).alias("number"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit(False).alias("named"), F.lit(None).cast("string").alias("number"))
+    return F.aggregate(found, start, step, lambda at: at.number)
 
 
 def post_fields(payload: Column | str, parsed: Column | str, text_type: Column | str) -> dict[str, Column]:
@@ -85,6 +97,6 @@ def post_fields(payload: Column | str, parsed: Column | str, text_type: Column |
     v = _col(parsed)
     text = F.variant_get(v, "$.text", "string")
     return {
-        "text": F.when(_col(text_type).isin("STRING", "VOID"), text).otherwise(_as_written(_col(payload), text)),
+        "text": F.when(_col(text_type).isin("STRING", "VOID"), text).otherwise(_as_written(_col(payload))),
         "country_code": F.variant_get(v, "$.place.country_code", "string"),
     }

@@ -127,3 +127,17 @@ def test_payload_classification(spark):
            for r in parse_messages(df).collect()}
     for i, (payload, reason, text, code) in enumerate(PAYLOADS):
         assert got[i] == (reason, text, code), payload
+
+
+def test_numeric_text_stays_as_written(spark):
+    # Made-up payloads: equal numbers in inner objects, escaped names, and brackets inside strings.
+    cases = [('{"user":{"text":1e0},"text":1}', "1"), ('{"te\\u0078t":1.50}', "1.50"), ('{"text" : -0 }', "-0"),
+             ('{"a":"\\"}{\\\\","b":["text",{"text":7.0}],"text":7}', "7"), ('{"a":"text","text":1E+2,"b":3}', "1E+2"),
+             ('{"text":"5.0"}', "5.0"), ('{"text":12345678901234567890.10}', "12345678901234567890.10"),
+             ('{"text":1,"text":2}', None)]
+    rows = [(i, 0, dt.datetime(2021, 2, 1), None, payload) for i, (payload, _) in enumerate(cases)]
+    messages = spark.createDataFrame(
+        rows, "msg_offset bigint, msg_partition int, ts timestamp, msg_key string, payload string")
+    found = {r.msg_offset: (r.text, r.reason) for r in parse_messages(messages).collect()}
+    assert [found[i] for i in range(len(cases))] == [
+        (text, None if text else "malformed") for _, text in cases]
