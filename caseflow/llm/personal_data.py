@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from caseflow.llm.frames import let
 
 _CONTEXT_CHARS = 40
+# Matches handled at a time. Adding a span copies the list it joins, so lists stay short.
+_BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -89,7 +91,8 @@ def _spans_of(text: Column, kind: Kind, rank: int) -> Column:
     """Confirmed spans of one kind, as structs that sort by start, then kind.
 
     The text between matches gives their places: match i begins after gaps 0 to i
-    and the matches before it.
+    and the matches before it. Where each block of matches begins is summed up first,
+    so the time stays in proportion to the number of matches.
     """
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,score:double>>")
 
@@ -106,8 +109,23 @@ def _spans_of(text: Column, kind: Kind, rank: int) -> Column:
             return F.struct((start + F.char_length(match)).alias("at"),
                             F.when(keep, F.array_append(state.spans, span)).otherwise(state.spans).alias("spans"))
 
-        return F.aggregate(F.sequence(F.lit(0), F.size(found.matches) - 1),
-                           F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda state: state.spans)
+        last = F.size(found.matches) - 1
+
+        def width(total: Column, i: Column) -> Column:
+            return total + F.char_length(F.get(found.gaps, i)) + F.char_length(F.get(found.matches, i))
+
+        def members(block: Column) -> Column:
+            return F.sequence(block * _BLOCK, F.least(block * _BLOCK + _BLOCK - 1, last))
+
+        def next_block(state: Column, block: Column) -> Column:
+            return F.struct(F.aggregate(members(block), state.at, width).alias("at"),
+                            F.array_append(state.starts, F.struct(block.alias("block"), state.at.alias("at"))).alias("starts"))
+
+        no_start = F.array().cast("array<struct<block:int,at:int>>")
+        starts = F.aggregate(F.sequence(F.lit(0), F.floor(last / _BLOCK).cast("int")),
+                             F.struct(F.lit(0).alias("at"), no_start.alias("starts")), next_block, lambda state: state.starts)
+        return F.flatten(F.transform(starts, lambda s: F.aggregate(
+            members(s.block), F.struct(s.at.alias("at"), none.alias("spans")), step, lambda state: state.spans)))
 
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     split = let(matches, lambda m: F.when(F.size(m) > 0, let(F.struct(
