@@ -127,3 +127,32 @@ def attach_lookup(totals: DataFrame, country_rows: DataFrame) -> DataFrame:
         F.col("iso2").alias("code"), "code3",
         lenient_integer("Population").alias("population"))
     return totals.join(lookup, "country", "inner")
+
+
+def repaired_series(snapshots: DataFrame) -> DataFrame:
+    """Each region's cumulative cases for every day, without gaps and never falling.
+
+    Keys that differ only in the spaces around commas are one region. A day's reading is
+    the largest in its file, and a day without one carries the latest before it, up to
+    the table's last file. A later, smaller reading corrects the days before it downward:
+    ``cases`` is the smallest of a day and all later ones, so that ``new_cases`` (NULL on
+    the first day) are never negative and add up. Output: ``region``, ``day_date``,
+    ``cases``, ``new_cases``.
+
+    Only one row per region and reading is sorted; the days between are added after.
+    """
+    region = F.regexp_replace("Combined_Key", " *, *", ", ")
+    dated = snapshots.select(file_date().alias("day_date"), region.alias("region"), lenient_integer("Confirmed").alias("n"))
+    last_file = dated.agg(F.max("day_date").alias("last_file"))
+    readings = (dated.where("region IS NOT NULL AND n IS NOT NULL AND day_date IS NOT NULL")
+                .groupBy("region", "day_date").agg(F.max("n").alias("n")))
+    by_day = Window.partitionBy("region").orderBy("day_date")
+    lowest = readings.select(
+        "region", "day_date", F.lead("day_date").over(by_day).alias("next_date"),
+        F.min("n").over(by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("cases"))
+    steps = lowest.withColumn("previous", F.lag("cases").over(by_day))
+    until = F.coalesce(F.date_sub("next_date", 1), last_file.scalar())
+    days = steps.select("region", "cases", "previous", F.posexplode(F.sequence("day_date", until)).alias("pos", "day_date"))
+    return days.select(
+        "region", "day_date", "cases",
+        F.when(F.col("pos") > 0, F.lit(0)).otherwise(F.col("cases") - F.col("previous")).cast("bigint").alias("new_cases"))

@@ -17,6 +17,7 @@ QUERY_NAMES = (
     "lenient_confirmed", "snapshot_day_pairs", "country_case_delta", "country_case_series",
     "region_case_deltas", "country_level_lookup", "country_lookup_join",
     "snapshot_quality_audit", "lookup_coverage_audit",
+    "case_series_repair",
 )
 
 # The report day the registered example queries use; any MM-dd-yyyy text works.
@@ -152,3 +153,9 @@ def lookup_coverage_audit(spark: SparkSession, data_dir: str,
     return (countries.join(lookup, "country", "left")
             .select("country", status.alias("status"), F.col("rows").cast("bigint").alias("rows"))
             .where(F.col("status").isNotNull()))
+
+
+def case_series_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every region's daily cases with missing days filled and downward corrections spread back."""
+    return ops.repaired_series(case_snapshots(spark, data_dir)).select(
+        "region", day_label("day_date").alias("day"), "cases", "new_cases")

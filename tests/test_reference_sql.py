@@ -54,6 +54,8 @@ QUERIES = {
     "words_tracking_cases": (associations.words_tracking_cases, "plans/words_tracking_cases.sql"),
     "post_fan_out_job": (stream_jobs.post_fan_out_job, "streaming/post_fan_out_ledger.sql"),
     "count_log_compaction_job": (stream_jobs.count_log_compaction_job, "streaming/count_log_compaction.sql"),
+    "word_phrases": (associations.word_phrases, "plans/word_phrases.sql"),
+    "case_series_repair": (cases.case_series_repair, "plans/case_series_repair.sql"),
     "minute_post_counts": (stream_jobs.minute_post_counts, "streaming/minute_post_counts.sql"),
     "live_daily_post_totals": (stream_jobs.live_daily_post_totals,
                                "streaming/live_daily_post_totals.sql"),
