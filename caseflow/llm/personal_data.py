@@ -84,6 +84,14 @@ MORE_KINDS = (
          r"(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}", passes_mod_97, 0.8, r"iban|account|konto|compte|cuenta"),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "[0-9]-[0-9]{2}-[0-9]",
          lambda m: ~m.rlike("^(?:000|666|9)|-00-|-0000$"), 0.3, r"ssn|social security|tax id", 0.4),
+    # Credentials that their form gives away, and long random strings next to a word for one.
+    Kind("private_key", r"-----BEGIN (?:[A-Z]++ ){0,3}?PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]++-----END (?:[A-Z]++ ){0,3}?PRIVATE KEY-----)?",
+         "PRIVATE KEY-----", lambda m: F.lit(True), 0.9, "key"),
+    Kind("access_key", r"(?<![A-Za-z0-9_-])(?:A[KS]IA[0-9A-Z]{16}|gh[opsur]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,})(?![A-Za-z0-9])",
+         "A[KS]IA|gh[opsur]_|xox", lambda m: F.lit(True), 0.9, "key|token"),
+    Kind("secret", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}", "[A-Za-z0-9+/_-]{20}",
+         lambda m: (F.length(_digits(m)) >= 3) & m.rlike("[A-Za-z]"), 0.2,
+         r"token|secret|api[_ -]?key|passw(?:or)?d|credential|bearer", 0.5),
 )
 
 

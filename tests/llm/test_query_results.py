@@ -66,6 +66,16 @@ def test_personal_data_spans(spark, scratch, monkeypatch):
     assert _rows(found, "doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256") == sorted(expected)
 
 
+def test_secrets(spark, scratch):
+    # Every credential here is made up for the test.
+    random_text = "0a1b2c3d4e5f60718293a4b5c6d7e8f901234567"
+    texts = [f'token = "{random_text}"', f"commit {random_text} merged", "password: " + "a" * 40, "AKIA" + "ABCD2345" * 2,
+             "-----BEGIN RSA PRIVATE KEY-----\nabc+/=\n-----END RSA PRIVATE KEY-----", "x" * 100_000 + "1"]
+    by_id = {doc_id: text for doc_id, text, _ in _stored(spark, scratch, texts)}
+    found = {by_id[row.doc_id]: row.spans for row in queries.personal_data_spans(spark, scratch).collect()}
+    assert [found[text] for text in texts] == ["secret:9:49", "", "", "access_key:0:20", f"private_key:0:{len(texts[4])}", ""]
+
+
 def test_a_long_list_of_addresses(spark, scratch):
     text = " ".join(f"user{i}@example.com" for i in range(100_000))
     _stored(spark, scratch, [text])
