@@ -6,6 +6,7 @@
         --quarantine PATH --checkpoint PATH [--continuous --trigger "60 seconds"]
     python -m caseflow posts-to-report --source DIR --count-log PATH --checkpoint PATH --snapshots DIR \\
         --lookup FILE --report-table NAME --from MM-dd-yyyy --through MM-dd-yyyy
+    python -m caseflow compact-counts --source DIR --compacted-log PATH --checkpoint PATH
     python -m caseflow query NAME --data-dir DIR --out PATH
     python -m caseflow list
 
@@ -59,6 +60,7 @@ def main(argv: list[str] | None = None) -> int:
     rep = sub.add_parser("daily-report", help="build one day's country report and store it")
     rep.add_argument("--data-dir", help="folder of input tables, for what the next three leave out")
     rep.add_argument("--count-log", help="count log written by post-stream")
+    rep.add_argument("--compacted-log", help="count log written by compact-counts, in place of --count-log")
     rep.add_argument("--snapshots", help="folder of daily case files MM-dd-yyyy.csv")
     rep.add_argument("--lookup", help="country lookup CSV")
     rep.add_argument("--report-table", required=True)
@@ -90,6 +92,11 @@ def main(argv: list[str] | None = None) -> int:
     chain.add_argument("--from", dest="first", required=True, help="first report day, MM-dd-yyyy")
     chain.add_argument("--through", dest="last", required=True, help="last report day, MM-dd-yyyy")
 
+    compact = sub.add_parser("compact-counts", help="merge new count records into one per minute and key")
+    compact.add_argument("--source", required=True, help="folder of landed count-topic Parquet files")
+    compact.add_argument("--compacted-log", required=True)
+    compact.add_argument("--checkpoint", required=True)
+
     query = sub.add_parser("query", help="run a named query and write its result as Parquet")
     query.add_argument("name")
     query.add_argument("--data-dir", required=True)
@@ -105,9 +112,11 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session()
     if args.command == "daily-report":
         from caseflow.plans.report import daily_report_job
+        from caseflow.sources.count_log import CompactedLog
 
+        count_log = CompactedLog(args.compacted_log) if args.compacted_log else args.count_log
         daily_report_job(spark, args.data_dir, args.report_table, args.run_date,
-                         args.count_log, args.snapshots, args.lookup)
+                         count_log, args.snapshots, args.lookup)
     elif args.command == "post-stream":
         from caseflow.streaming import jobs
         from caseflow.streaming import posts as post_stream
@@ -131,6 +140,13 @@ def main(argv: list[str] | None = None) -> int:
                                      args.quarantine, args.checkpoint, args.pattern, args.lateness)
     elif args.command == "posts-to-report":
         _posts_to_report(spark, args)
+    elif args.command == "compact-counts":
+        from caseflow.sources.count_log import CompactedLog
+        from caseflow.streaming.jobs import run_compaction
+        from caseflow.streaming.sources import count_message_stream
+
+        run_compaction(spark, count_message_stream(spark, args.source, None), CompactedLog(args.compacted_log),
+                       args.checkpoint)
     elif args.command == "query":
         named = _queries()
         if args.name not in named:
